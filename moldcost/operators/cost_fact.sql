@@ -1,0 +1,86 @@
+-- Monthly cost fact per month, factory and product, in DuckDB SQL over the input tables.
+-- Allocations round half away from zero to the cent with integer arithmetic on cents.
+WITH lots_ok AS (
+    SELECT * FROM production_lots
+    WHERE factory_code IN (SELECT factory_code FROM factories)
+      AND product_code IN (SELECT product_code FROM products)
+      AND qty_kg >= 0
+),
+lots AS (
+    SELECT * EXCLUDE (rn), CAST(date_trunc('month', produced_on) AS DATE) AS target_month
+    FROM (SELECT *, row_number() OVER (PARTITION BY lot_id ORDER BY loaded_at DESC) AS rn FROM lots_ok)
+    WHERE rn = 1
+),
+lot_month AS (
+    SELECT lot_id FROM production_lots GROUP BY lot_id
+),
+bookings AS (
+    SELECT DISTINCT b.booking_id, b.lot_id, b.amount
+    FROM material_bookings b JOIN lot_month USING (lot_id)
+    WHERE b.amount IS NOT NULL
+),
+ph AS (
+    SELECT target_month, factory_code, product_code, sum(hours) AS hours, sum(qty_kg) AS qty
+    FROM lots GROUP BY ALL
+),
+fm AS (
+    SELECT target_month, factory_code, sum(hours) AS fm_hours FROM ph GROUP BY ALL
+),
+pools AS (
+    SELECT target_month, factory_code, sum(amount) AS pool
+    FROM (SELECT *, row_number() OVER (PARTITION BY target_month, factory_code, cost_item
+                                       ORDER BY loaded_at DESC) AS rn FROM overhead_pools)
+    WHERE rn = 1 GROUP BY ALL
+),
+indirect_parts AS (
+    SELECT ph.target_month, ph.factory_code, ph.product_code,
+           CAST(pools.pool * 100 AS HUGEINT) * CAST(ph.hours * 100 AS HUGEINT) AS n,
+           CAST(fm.fm_hours * 100 AS HUGEINT) AS d
+    FROM ph JOIN fm USING (target_month, factory_code) JOIN pools USING (target_month, factory_code)
+),
+indirect AS (
+    SELECT target_month, factory_code, product_code,
+           CASE WHEN d <> 0 THEN CAST(sign(n) * ((2 * abs(n) + d) // (2 * d)) AS DECIMAL(38, 0)) / 100 END AS indirect
+    FROM indirect_parts
+),
+budgets AS (
+    SELECT target_month, factory_code, machine_code, amount
+    FROM (SELECT *, row_number() OVER (PARTITION BY target_month, factory_code, machine_code
+                                       ORDER BY loaded_at DESC) AS rn FROM cost_budgets)
+    WHERE rn = 1
+),
+mph AS (
+    SELECT target_month, factory_code, machine_code, product_code, sum(hours) AS hours FROM lots GROUP BY ALL
+),
+mh AS (
+    SELECT target_month, factory_code, machine_code, sum(hours) AS m_hours FROM mph GROUP BY ALL
+),
+budget_parts AS (
+    SELECT mph.target_month, mph.factory_code, mph.product_code,
+           CAST(budgets.amount * 100 AS HUGEINT) * CAST(mph.hours * 100 AS HUGEINT) AS n,
+           CAST(mh.m_hours * 100 AS HUGEINT) AS d
+    FROM mph JOIN mh USING (target_month, factory_code, machine_code)
+             JOIN budgets USING (target_month, factory_code, machine_code)
+),
+budget AS (
+    SELECT target_month, factory_code, product_code,
+           sum(CASE WHEN d <> 0 THEN CAST(sign(n) * ((2 * abs(n) + d) // (2 * d)) AS DECIMAL(38, 0)) / 100 END) AS budget
+    FROM budget_parts GROUP BY ALL
+),
+material AS (
+    SELECT l.target_month, l.factory_code, l.product_code, sum(b.amount) AS material
+    FROM bookings b JOIN lots l USING (lot_id) GROUP BY ALL
+)
+SELECT ph.target_month, ph.factory_code, f.factory_name, ph.product_code, p.product_name, c.customer_name,
+       CAST(coalesce(material.material, 0) AS DECIMAL(18, 2)) AS direct_material_cost,
+       CAST(coalesce(indirect.indirect, 0) AS DECIMAL(18, 2)) AS indirect_cost,
+       CAST(coalesce(material.material, 0) + coalesce(indirect.indirect, 0) AS DECIMAL(18, 2)) AS total_cost,
+       CAST(coalesce(budget.budget, 0) AS DECIMAL(18, 2)) AS budget_cost,
+       CAST(ph.qty AS DECIMAL(18, 2)) AS production_qty_kg
+FROM ph
+LEFT JOIN indirect USING (target_month, factory_code, product_code)
+LEFT JOIN budget USING (target_month, factory_code, product_code)
+LEFT JOIN material USING (target_month, factory_code, product_code)
+LEFT JOIN factories f ON f.factory_code = ph.factory_code
+LEFT JOIN products p ON p.product_code = ph.product_code
+LEFT JOIN customers c ON c.customer_code = p.customer_code
