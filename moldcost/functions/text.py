@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Kanji numerals one to nine and the digits that replace them.
 KANJI_DIGITS = "一二三四五六七八九"
@@ -23,7 +24,7 @@ ASCII_DIGITS = "123456789"
 COMPANY_SUFFIXES = ["株式会社", "(株)"]
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC of each value; nulls stay null."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
