@@ -10,9 +10,10 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import month_close, month_start
 from ..operators import costing
 from ..sources import staging
 from ..sources.tables import Tables
@@ -25,20 +26,34 @@ def loaded_by(df: DataFrame, cutoff: datetime | None) -> DataFrame:
     return df.filter(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
 
 
+def loaded_by_close(df: DataFrame, month: Column) -> DataFrame:
+    """Rows loaded by the close of their own month (00:00 on the 10th of the next month)."""
+    return df.filter(F.col("loaded_at") <= month_close(month))
+
+
 class CostModel:
-    """Lazily built DataFrames of the cost model over one set of input tables."""
+    """Lazily built DataFrames of the cost model over one set of input tables.
+
+    ``cutoff`` rebuilds the model from rows loaded by that time.  ``as_closed`` rebuilds each
+    month as it was known at that month's close: a month's figures depend only on that
+    month's lots, bookings, pools and budgets, so one pass with a per-row cut-off gives
+    every month's closing figures at once.
+    """
 
-    def __init__(self, tables: Tables, cutoff: datetime | None = None):
+    def __init__(self, tables: Tables, cutoff: datetime | None = None, as_closed: bool = False):
         self.t = tables
         self.cutoff = cutoff
+        self.as_closed = as_closed
 
     @classmethod
-    def of(cls, spark: SparkSession, base_dir: str, cutoff: datetime | None = None) -> "CostModel":
-        return cls(Tables(spark, base_dir), cutoff)
+    def of(cls, spark: SparkSession, base_dir: str, cutoff: datetime | None = None,
+           as_closed: bool = False) -> "CostModel":
+        return cls(Tables(spark, base_dir), cutoff, as_closed)
 
     @cached_property
     def raw_lots(self) -> DataFrame:
-        return loaded_by(self.t.production_lots, self.cutoff)
+        lots = loaded_by(self.t.production_lots, self.cutoff)
+        return loaded_by_close(lots, month_start(F.col("produced_on"))) if self.as_closed else lots
 
     @cached_property
     def raw_bookings(self) -> DataFrame:
@@ -46,11 +61,13 @@ class CostModel:
 
     @cached_property
     def pools(self) -> DataFrame:
-        return loaded_by(self.t.overhead_pools, self.cutoff)
+        pools = loaded_by(self.t.overhead_pools, self.cutoff)
+        return loaded_by_close(pools, F.col("target_month")) if self.as_closed else pools
 
     @cached_property
     def budgets(self) -> DataFrame:
-        return loaded_by(self.t.cost_budgets, self.cutoff)
+        budgets = loaded_by(self.t.cost_budgets, self.cutoff)
+        return loaded_by_close(budgets, F.col("target_month")) if self.as_closed else budgets
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -58,7 +75,8 @@ class CostModel:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        return staging.stage_bookings(self.raw_bookings, self.raw_lots)
+        staged = staging.stage_bookings(self.raw_bookings, self.raw_lots)
+        return loaded_by_close(staged, F.col("target_month")) if self.as_closed else staged
 
     @cached_property
     def fact_measures(self) -> DataFrame:

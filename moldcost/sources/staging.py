@@ -72,14 +72,19 @@ def stage_bookings(bookings: DataFrame, lots: DataFrame) -> DataFrame:
     return tied.dropDuplicates(["lot_id", "booking_id"]).select(*BOOKING_COLUMNS)
 
 
-def quarantine(lots: DataFrame, bookings: DataFrame, factories: DataFrame, products: DataFrame) -> DataFrame:
-    """Every rejected upload row and reason; identical rows are counted in ``n_rows``."""
-    prod = (check_production_rows(lots, factories, products)
+def production_quarantine(lots: DataFrame, factories: DataFrame, products: DataFrame) -> DataFrame:
+    """Rejected production rows, one row per reason, identical rows counted in ``n_rows``."""
+    rows = (check_production_rows(lots, factories, products)
             .filter(F.size("reasons") > 0)
             .select(F.lit("production_lots").alias("source_table"), F.col("lot_id").alias("row_id"),
                     F.explode("reasons").alias("reason"), "source_file", "loaded_at"))
+    return _count_rows(rows)
+
+
+def booking_quarantine(bookings: DataFrame, lots: DataFrame) -> DataFrame:
+    """Rejected booking rows, one row per reason, identical rows counted in ``n_rows``."""
     known = lots.select("lot_id").distinct().withColumn("_known_lot", F.lit(True))
-    book = (bookings.join(known, "lot_id", "left")
+    rows = (bookings.join(known, "lot_id", "left")
             .withColumn("reasons", F.array_compact(F.array(
                 F.when(F.col("lot_id").isNull(), F.lit("null_lot")),
                 F.when(F.col("lot_id").isNotNull() & F.col("_known_lot").isNull(), F.lit("unknown_lot")),
@@ -88,12 +93,20 @@ def quarantine(lots: DataFrame, bookings: DataFrame, factories: DataFrame, produ
             .select(F.lit("material_bookings").alias("source_table"), F.col("booking_id").alias("row_id"),
                     F.explode("reasons").alias("reason"), F.lit(None).cast("string").alias("source_file"),
                     "loaded_at"))
-    return (prod.unionByName(book)
-                .groupBy("source_table", "row_id", "reason", "loaded_at", "source_file")
+    return _count_rows(rows)
+
+
+def _count_rows(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("source_table", "row_id", "reason", "loaded_at", "source_file")
                 .agg(F.count(F.lit(1)).alias("n_rows"))
                 .select("source_table", "row_id", "reason", "source_file", "loaded_at", "n_rows"))
 
 
+def quarantine(lots: DataFrame, bookings: DataFrame, factories: DataFrame, products: DataFrame) -> DataFrame:
+    """Every rejected upload row and reason; identical rows are counted in ``n_rows``."""
+    return production_quarantine(lots, factories, products).unionByName(booking_quarantine(bookings, lots))
+
+
 def upload_quality(lots: DataFrame, factories: DataFrame, products: DataFrame) -> DataFrame:
     """Per uploaded production file: rows, repeats, corrections, late rows and rejections."""
     checked = check_production_rows(lots, factories, products)
