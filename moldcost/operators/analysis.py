@@ -71,7 +71,7 @@ def material_booking_lag(lots: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per lot month and factory: material booked in the same, next, later or an earlier month."""
     j = (bookings.select("lot_id", "booked_month", "amount")
                  .join(lots.select("lot_id", "target_month", "factory_code"), "lot_id", "inner"))
-    lag = F.months_between("booked_month", "target_month")
+    lag = _month_index("booked_month") - _month_index("target_month")
     zero = F.lit(0).cast("decimal(18,2)")
 
     def part(cond: F.Column) -> F.Column:
