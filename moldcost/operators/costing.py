@@ -52,10 +52,17 @@ def latest_budgets(budgets: DataFrame) -> DataFrame:
                           ["target_month", "factory_code", "machine_code"])
 
 
-def product_hours(lots: DataFrame) -> DataFrame:
-    """Additive lot measures per month, factory and product."""
+MACHINE_KEY = ["target_month", "factory_code", "machine_code", "product_code"]
+
+
+def machine_product_measures(lots: DataFrame) -> DataFrame:
+    """Additive lot measures per month, factory, machine and product: the one aggregation of lots.
+
+    Everything the allocations need is derived from this small table, so the lots are
+    read and aggregated once (partially, before the shuffle) however many measures use them.
+    """
     has_std = F.col("standard_hours").isNotNull()
-    return (lots.groupBy(*KEY)
+    return (lots.groupBy(*MACHINE_KEY)
                 .agg(F.sum("hours").alias("hours"),
                      F.sum("qty_kg").alias("production_qty_kg"),
                      F.sum(F.coalesce(F.col("defect_kg"), F.lit(0))).alias("defect_kg"),
@@ -63,23 +70,33 @@ def product_hours(lots: DataFrame) -> DataFrame:
                      F.sum(F.when(has_std, F.col("hours")).otherwise(0)).alias("hours_with_std")))
 
 
+def product_hours(measures: DataFrame) -> DataFrame:
+    """Additive lot measures per month, factory and product, from the machine-level measures."""
+    return measures.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in
+                                        ["hours", "production_qty_kg", "defect_kg", "std_hours", "hours_with_std"]])
+
+
+def _indirect(ph: DataFrame, pools: DataFrame, by_item: bool) -> DataFrame:
+    fm = Window.partitionBy("target_month", "factory_code")
+    hours = ph.select(*KEY, "hours").withColumn("fm_hours", F.sum("hours").over(fm))
+    pool = latest_pools(pools)
+    keys = ["target_month", "factory_code"] + (["cost_item"] if by_item else [])
+    pool = pool.groupBy(*keys).agg(F.sum("amount").alias("amount"))
+    return pool.join(hours, ["target_month", "factory_code"], "inner")
+
+
 def allocate_indirect_cost(lots: DataFrame, pools: DataFrame) -> DataFrame:
     """Each pool (month, factory, cost item) spread over the products with hours there."""
-    ph = lots.groupBy(*KEY).agg(F.sum("hours").alias("hours"))
-    fm = Window.partitionBy("target_month", "factory_code")
-    ph = ph.withColumn("fm_hours", F.sum("hours").over(fm))
-    pool = latest_pools(pools).select("target_month", "factory_code", "cost_item", "amount")
-    return (pool.join(ph, ["target_month", "factory_code"], "inner")
-                .select("target_month", "factory_code", "cost_item", "product_code",
-                        ratio(F.col("hours"), F.col("fm_hours")).alias("share"),
-                        allocate(F.col("amount"), F.col("hours"), F.col("fm_hours")).alias("allocated")))
+    j = _indirect(product_hours(machine_product_measures(lots)), pools, by_item=True)
+    return j.select("target_month", "factory_code", "cost_item", "product_code",
+                    ratio(F.col("hours"), F.col("fm_hours")).alias("share"),
+                    allocate(F.col("amount"), F.col("hours"), F.col("fm_hours")).alias("allocated"))
 
 
-def allocate_budget(lots: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Each machine-month budget spread over the products made on that machine that month."""
+def _budget_shares(measures: DataFrame, budgets: DataFrame) -> DataFrame:
     mkey = ["target_month", "factory_code", "machine_code"]
-    mph = lots.groupBy(*mkey, "product_code").agg(F.sum("hours").alias("hours"))
-    mph = mph.withColumn("machine_hours", F.sum("hours").over(Window.partitionBy(*mkey)))
+    mph = (measures.select(*MACHINE_KEY, "hours")
+                   .withColumn("machine_hours", F.sum("hours").over(Window.partitionBy(*mkey))))
     budget = latest_budgets(budgets).select(*mkey, "amount")
     return (budget.join(mph, mkey, "inner")
                   .select(*mkey, "product_code",
@@ -87,6 +104,11 @@ def allocate_budget(lots: DataFrame, budgets: DataFrame) -> DataFrame:
                           allocate(F.col("amount"), F.col("hours"), F.col("machine_hours")).alias("allocated")))
 
 
+def allocate_budget(lots: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Each machine-month budget spread over the products made on that machine that month."""
+    return _budget_shares(machine_product_measures(lots), budgets)
+
+
 def direct_material_by_lot(lots: DataFrame, bookings: DataFrame) -> DataFrame:
     """Material cost per lot, dated by the lot's production month.
 
@@ -127,16 +149,11 @@ def build_cost_fact(lots: DataFrame, bookings: DataFrame, pools: DataFrame, budg
     One row per month, factory and product with at least one lot.  With ``with_measures``
     the additive lot measures used by exact report ratios are kept as extra columns.
     """
-    ph = product_hours(lots)
-    fm = Window.partitionBy("target_month", "factory_code")
-    pool = (latest_pools(pools).groupBy("target_month", "factory_code")
-            .agg(F.sum("amount").alias("pool_amount")))
-    indirect = (ph.select(*KEY, "hours").withColumn("fm_hours", F.sum("hours").over(fm))
-                  .join(pool, ["target_month", "factory_code"], "inner")
-                  .select(*KEY, allocate(F.col("pool_amount"), F.col("hours"), F.col("fm_hours"))
-                          .alias("indirect_cost")))
-    budget = (allocate_budget(lots, budgets).groupBy(*KEY)
-              .agg(F.sum("allocated").alias("budget_cost")))
+    measures = machine_product_measures(lots)
+    ph = product_hours(measures)
+    indirect = (_indirect(ph, pools, by_item=False)
+                .select(*KEY, allocate(F.col("amount"), F.col("hours"), F.col("fm_hours")).alias("indirect_cost")))
+    budget = _budget_shares(measures, budgets).groupBy(*KEY).agg(F.sum("allocated").alias("budget_cost"))
     material = material_cost(lots, bookings)
     zero = F.lit(0).cast("decimal(18,2)")
     fact = (ph.join(indirect, KEY, "left").join(budget, KEY, "left").join(material, KEY, "left")
