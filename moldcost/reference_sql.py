@@ -33,6 +33,8 @@ DEPENDS: dict[str, list[str]] = {
     "factory_summary": ["variance_mart"],
     "threshold_alerts": ["variance_mart"],
     "chronic_overruns": ["variance_mart"],
+    "reconcile_views": ["variance_mart", "cost_fact"],
+    "outbound_extract": ["variance_mart"],
 }
 for _name in ["catalog_metrics_by_month", "aggregate_period", "breakdown_by_product", "breakdown_two_dims",
               "trend_monthly", "compare_prev_year", "compare_prev_month", "ranking_top_products", "ranking_by_change",
@@ -65,7 +67,7 @@ for _name in ["catalog_metrics_by_month", "aggregate_period", "breakdown_by_prod
               "trend_monthly", "compare_prev_year", "compare_prev_month", "ranking_top_products", "ranking_by_change",
               "filter_dimensions", "fiscal_year_summary", "customer_profitability", "new_and_lost_products",
               "dimension_values", "machine_budget_coverage", "material_booking_lag", "worst_n_by_factory",
-              "factory_summary", "threshold_alerts", "chronic_overruns"]:
+              "factory_summary", "threshold_alerts", "chronic_overruns", "reconcile_views", "outbound_extract"]:
     QUERIES[_name] = (_name, f"SELECT * FROM {_name}")
 
 
