@@ -35,6 +35,11 @@ DEPENDS: dict[str, list[str]] = {
     "chronic_overruns": ["variance_mart"],
     "reconcile_views": ["variance_mart", "cost_fact"],
     "outbound_extract": ["variance_mart"],
+    "product_figures": ["variance_mart_measures"],
+    "factory_figures": ["variance_mart"],
+    "expected_figures": ["product_figures", "factory_figures"],
+    "claims": [], "dated_comments": [],
+    "verify_claims": ["claims", "dated_comments", "expected_figures"],
 }
 for _name in ["catalog_metrics_by_month", "aggregate_period", "breakdown_by_product", "breakdown_two_dims",
               "trend_monthly", "compare_prev_year", "compare_prev_month", "ranking_top_products", "ranking_by_change",
@@ -62,12 +67,14 @@ QUERIES: dict[str, tuple[str, str]] = {
     "allocate_budget": ("allocate_budget", "SELECT * FROM allocate_budget"),
     "sales_and_profit": ("sales_and_profit", "SELECT * FROM sales_and_profit"),
     "month_close_run": ("factory_summary", "SELECT * FROM factory_summary"),
+    "extract_claims": ("claims", "SELECT * FROM claims"),
 }
 for _name in ["catalog_metrics_by_month", "aggregate_period", "breakdown_by_product", "breakdown_two_dims",
               "trend_monthly", "compare_prev_year", "compare_prev_month", "ranking_top_products", "ranking_by_change",
               "filter_dimensions", "fiscal_year_summary", "customer_profitability", "new_and_lost_products",
               "dimension_values", "machine_budget_coverage", "material_booking_lag", "worst_n_by_factory",
-              "factory_summary", "threshold_alerts", "chronic_overruns", "reconcile_views", "outbound_extract"]:
+              "factory_summary", "threshold_alerts", "chronic_overruns", "reconcile_views", "outbound_extract", "expected_figures",
+              "verify_claims"]:
     QUERIES[_name] = (_name, f"SELECT * FROM {_name}")
 
 
