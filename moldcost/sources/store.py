@@ -10,7 +10,7 @@ them in, so the stored table is never read and overwritten by the same job.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,11 +47,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "loaded_at")
     """Keep, per key, the row with the greatest ``order_col``.
 
     Rows that tie on key and ``order_col`` are copies of one record, so any of them serves.
+    A first-row filter over a window lets Spark keep only each key's newest row on the map
+    side (a partial group limit) before the one shuffle on the key.
     """
-    cols = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*cols), order_col).alias("_r"))
-              .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
