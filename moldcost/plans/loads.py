@@ -31,7 +31,7 @@ def stage_and_write_lots(spark: SparkSession, t: Tables, out_dir: str) -> DataFr
     staging.production_quarantine(t.production_lots, t.factories, t.products).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine/production_lots")
     lots = staging.stage_lots(t.production_lots, t.factories, t.products)
-    write_partitioned(lots, f"{out_dir}/lot_history", replace_all=True)
+    write_partitioned(lots, f"{out_dir}/lot_history", replace_all=True, spread_by=["lot_id"])
     return _stored(spark, f"{out_dir}/lot_history", staging.LOT_COLUMNS)
 
 
@@ -40,7 +40,7 @@ def stage_and_write_bookings(spark: SparkSession, t: Tables, out_dir: str) -> Da
     staging.booking_quarantine(t.material_bookings, t.production_lots).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine/material_bookings")
     bookings = staging.stage_bookings(t.material_bookings, t.production_lots)
-    write_partitioned(bookings, f"{out_dir}/bookings", replace_all=True)
+    write_partitioned(bookings, f"{out_dir}/bookings", replace_all=True, spread_by=["booking_id"])
     return _stored(spark, f"{out_dir}/bookings", staging.BOOKING_COLUMNS)
 
 
@@ -74,7 +74,7 @@ def replace_month_partition(spark: SparkSession, base_dir: str, month: date = ca
     stage_and_write_lots(spark, t, out_dir)
     reloaded = staging.stage_lots(t.production_lots, t.factories, t.products).filter(
         F.col("target_month") == lit_date(month))
-    write_partitioned(reloaded, f"{out_dir}/lot_history")
+    write_partitioned(reloaded, f"{out_dir}/lot_history", spread_by=["lot_id"])
     return _stored(spark, f"{out_dir}/lot_history",
                    ["lot_id", "target_month", "factory_code", "product_code", "hours", "qty_kg", "loaded_at"])
 
@@ -110,7 +110,7 @@ def load_sales_figures(spark: SparkSession, base_dir: str, out_dir: str | None =
             .unionByName(t.sales_budgets.select(F.lit("budget").alias("kind"), "target_month", "factory_code",
                                                 F.lit(None).cast("string").alias("product_code"),
                                                 "customer_code", "amount")))
-    write_partitioned(rows, f"{out_dir}/sales_history", replace_all=True)
+    write_partitioned(rows, f"{out_dir}/sales_history", replace_all=True, spread_by=["factory_code"])
     return _stored(spark, f"{out_dir}/sales_history",
                    ["kind", "target_month", "factory_code", "product_code", "customer_code", "amount"])
 

@@ -19,15 +19,19 @@ from ..session import work_dir
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "target_month",
-                      replace_all: bool = False) -> None:
+                      replace_all: bool = False, spread_by: list[str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col``.
 
     With ``replace_all`` the whole table is replaced; otherwise only the partitions present
-    in ``df`` are.
+    in ``df`` are.  Rows are clustered by the partition column first so each task writes
+    one or two partitions instead of a small file in every one.  Large tables pass
+    ``spread_by`` (a well-spread key such as an id): they are range-partitioned on
+    (partition column, key), so one month still spreads over many tasks.
     """
     mode = "static" if replace_all else "dynamic"
-    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-       .partitionBy(partition_col).parquet(path))
+    clustered = df.repartitionByRange(partition_col, *spread_by) if spread_by else df.repartition(partition_col)
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", mode)
+              .partitionBy(partition_col).parquet(path))
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -55,7 +59,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "loaded_at")
 
 
 def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str],
-                 partition_col: str, order_col: str = "loaded_at") -> DataFrame:
+                 partition_col: str, order_col: str = "loaded_at", spread_by: list[str] | None = None) -> DataFrame:
     """Merge ``incoming`` into the stored table at ``path``: per key the latest row wins.
 
     Only the partitions that ``incoming`` touches are rewritten.  Returns the stored table.
@@ -71,5 +75,5 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, keys: list
     staging = work_dir(spark, "merge-staging")
     merged.select(*schema.names).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(merged.select(*schema.names).schema).parquet(staging)
-    write_partitioned(staged, path, partition_col)
+    write_partitioned(staged, path, partition_col, spread_by=spread_by)
     return spark.read.schema(schema).parquet(path)

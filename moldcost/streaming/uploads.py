@@ -60,7 +60,7 @@ def ingest_new_files(spark: SparkSession, inbox: str, out_dir: str, factories: D
     def handle(batch: DataFrame, batch_id: int) -> None:
         lots, rejected = _staged_batch(batch, factories, products)
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        merge_latest(spark, history, lots, ["lot_id"], "target_month")
+        merge_latest(spark, history, lots, ["lot_id"], "target_month", spread_by=["lot_id"])
 
     _run(read_arrivals(spark, inbox, LOT_SCHEMA, max_files), handle, f"{out_dir}/_checkpoint")
     return spark.read.parquet(history).select(*staging.LOT_COLUMNS)
@@ -113,10 +113,10 @@ def daily_production(spark: SparkSession, inbox: str, out_dir: str, lateness_day
         late = rows.filter(F.col("loaded_at") >= deadline)
         acc = merge_latest(spark, accepted_path,
                            on_time.select("lot_id", "produced_on", "factory_code", "qty_kg", "loaded_at", "day_month"),
-                           ["lot_id"], "day_month")
+                           ["lot_id"], "day_month", spread_by=["lot_id"])
         drp = merge_latest(spark, dropped_path,
                            late.select("lot_id", "loaded_at", "produced_on", "factory_code", "day_month"),
-                           ["lot_id", "loaded_at"], "day_month")
+                           ["lot_id", "loaded_at"], "day_month", spread_by=["lot_id"])
         months = rows.select("day_month").distinct()
         a = (acc.join(months, "day_month", "left_semi").groupBy("day_month", "produced_on", "factory_code")
                 .agg(F.count_distinct("lot_id").alias("lots"), F.sum("qty_kg").cast("decimal(18,2)").alias("qty_kg")))
