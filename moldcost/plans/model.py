@@ -23,7 +23,7 @@ def loaded_by(df: DataFrame, cutoff: datetime | None) -> DataFrame:
     """Rows loaded at or before ``cutoff`` (all rows when no cutoff is given)."""
     if cutoff is None:
         return df
-    return df.filter(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.filter(F.col("loaded_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def loaded_by_close(df: DataFrame, month: Column) -> DataFrame:

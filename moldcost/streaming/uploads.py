@@ -129,7 +129,7 @@ def daily_production(spark: SparkSession, inbox: str, out_dir: str, lateness_day
         if seen is not None:
             current = spark.read.parquet(daily_path)
             closed = current.filter(F.date_add(F.col("produced_on"), lateness_days + 1).cast("timestamp_ntz")
-                                    <= F.lit(seen).cast("timestamp_ntz"))
+                                    <= F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz"))
             before = read_stored(spark, emitted_path)
             if before is not None:
                 closed = closed.join(before.select("produced_on", "factory_code"),
