@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import catalog
-from ..functions.dates import fiscal_half, fiscal_year, fiscal_year_of, lit_date, month_start, shift_month
+from ..functions.dates import fiscal_half, fiscal_year, fiscal_year_of, lit_date, shift_month
 from ..functions.money import as_money, ratio
 from ..operators import metrics, shapes
 from .model import CostModel
