@@ -48,3 +48,9 @@ def shift_month(d: date, months: int) -> date:
 
 def fiscal_year_of(d: date) -> int:
     return d.year if d.month >= FISCAL_START_MONTH else d.year - 1
+
+
+def fiscal_calendar(df, date_col: str, prefix: str = ""):
+    """Add ``fiscal_year`` (named for its starting April) and ``fiscal_half`` (H1, H2) for a date column."""
+    d = F.col(date_col)
+    return df.withColumn(prefix + "fiscal_year", fiscal_year(d)).withColumn(prefix + "fiscal_half", fiscal_half(d))
