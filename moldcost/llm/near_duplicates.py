@@ -68,13 +68,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash signature of each non-empty set, one row each."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
     values = np.concatenate(sets)
-    high, low = (values >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32)
-    out = np.empty((len(sets), HASHES), np.uint32)
+    values = (values >> np.uint64(32)).astype(np.uint32)
+    hashed, out = np.empty_like(values), np.empty((HASHES, len(sets)), np.uint32)
     for k in range(HASHES):
-        h = (high ^ _OFFSETS[k]) * _MULTIPLIERS[k]
-        h ^= h >> np.uint32(15)
-        out[:, k] = np.minimum.reduceat((h + low) * _MULTIPLIERS[k - 1], starts)
-    return out
+        np.multiply(values, _MULTIPLIERS[k], out=hashed)
+        np.add(hashed, _OFFSETS[k], out=hashed)
+        np.minimum.reduceat(hashed, starts, out=out[k])
+    return out.T.copy()
 
 
 def _sketcher(length: int, rows: int):

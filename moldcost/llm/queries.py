@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, near_duplicates, sharding
+from . import decontamination, language_model, mixing, near_duplicates, sharding
 from .tables import read, staged
 
 SHARDS = 40
@@ -46,3 +46,19 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(docs, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents with a language model that holds out one document in seven."""
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2, F.lit(False))
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return language_model.score_texts(docs, ~F.col("held_out"), ["doc_id", "held_out"])
+
+
+def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Give each document the words that a mix of all sources, weighted 5, 2 and 1 in turn, takes from it."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "source", mixing.count_words("text").alias("size"))
+    docs = staged(docs, "sizes")
+    mixed = mixing.with_plan(docs, mixing.plan_mix(docs))
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards")

@@ -13,9 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on at once; one longer text forms a block of its own.
-BLOCK_BYTES = 4 << 20
-_SLICE = 1 << 17
+#: Bytes of text worked on at once, so that arrays stay in cache; a longer text forms a block of its own.
+BLOCK_BYTES = 1 << 19
+_SLICE = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20_231).integers(0, 2**64, 256, dtype=np.uint64)
@@ -139,3 +139,28 @@ def starts_within(bounds: np.ndarray, length: int) -> np.ndarray:
     """Positions from which ``length`` words lie in the same row."""
     counts = np.maximum(np.diff(bounds) - length + 1, 0)
     return np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class Lookup:
+    """Finds the place of 64-bit hashes in a sorted array through an index on their first bits."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(1, int(len(keys)).bit_length() + 1)
+        self.keys, self.shift = keys, np.uint64(64 - bits)
+        slots = np.arange(1 << bits, dtype=np.uint64) << self.shift
+        self.first = np.append(np.searchsorted(keys, slots), len(keys)).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Index of each wanted hash, or -1."""
+        slot = (wanted >> self.shift).astype(np.int64)
+        at, end = self.first[slot], self.first[slot + 1]
+        out = np.full(len(wanted), -1, np.int32)
+        open_ = np.flatnonzero(at < end)
+        while len(open_):
+            place = at[open_]
+            hit = self.keys[place] == wanted[open_]
+            out[open_[hit]] = place[hit]
+            open_ = open_[~hit]
+            at[open_] += 1
+            open_ = open_[at[open_] < end[open_]]
+        return out
