@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_model, mixing, near_duplicates, sharding
+from . import decontamination, language_model, mixing, near_duplicates, quality_rules, sharding
 from .tables import read, staged
 
 SHARDS = 40
@@ -62,3 +62,17 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mixing.with_plan(docs, mixing.plan_mix(docs))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards")
+
+
+def judge_document_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repetitions, and reject robust outliers.
+
+    Very short texts and texts that mostly repeat themselves fail without regard to the others.
+    """
+    docs = read(spark, base_dir, "documents")
+    stats = staged(docs.select("doc_id", "lang", "source", quality_rules.text_statistics("text").alias("s"))
+                   .select("doc_id", "lang", "source", "s.*"), "statistics")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality_rules.with_distance(stats).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("distance") <= quality_rules.FARTHEST)).alias("kept"), "distance")
