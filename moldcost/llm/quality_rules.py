@@ -22,7 +22,7 @@ STEPS = 4
 #: Documents that a source needs in a language for an estimate of its own.
 OWN_ESTIMATE = 200
 #: Distance, in standard deviations, from which a document is rejected.
-FARTHEST = 9.0
+FARTHEST = 10.0
 #: Standard deviation at least of each statistic; most texts repeat nothing and have no symbols at all.
 LEAST_SPREAD = 0.05
 
@@ -70,7 +70,7 @@ def transformed() -> dict[str, Column]:
     """The statistics that are compared, on scales where ordinary texts spread about evenly."""
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     return {"word_length": F.log((F.col("word_chars") + 1) / words), "symbols": F.sqrt(F.col("n_symbols") / words),
-            "repeated_lines": F.log1p(F.col("n_dup_lines").cast("double")) / 2, "repeated_words": F.sqrt(F.col("n_repeat_words") / words)}
+            "repeated_lines": F.log1p(F.col("n_dup_lines").cast("double")) / 4, "repeated_words": F.col("n_repeat_words") / words}
 
 
 def _distance(estimate: str = "estimate") -> Column:

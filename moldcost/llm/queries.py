@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_model, mixing, near_duplicates, quality_rules, sharding
+from . import decontamination, language_model, mixing, near_duplicates, quality_classifier, quality_rules, secrets, sharding
 from .tables import read, staged
 
 SHARDS = 40
@@ -76,3 +76,24 @@ def judge_document_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_rules.with_distance(stats).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("distance") <= quality_rules.FARTHEST)).alias("kept"), "distance")
+
+
+def find_document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the places of secrets in every document: known forms, and strings that look random."""
+    docs = read(spark, base_dir, "documents")
+    found = docs.select("doc_id", secrets.known_secrets("text").alias("known"), secrets.random_secrets("text").alias("random"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(form.kind) for form in secrets.FORMS),
+        F.sha2(F.encode(secrets.written(F.col("known")), "UTF-8"), 256).alias("base_sha256"),
+        secrets.written(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of documents that people marked as good and not toxic."""
+    return read(spark, base_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
+
+
+def classify_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Give every document's perplexity under a model of trusted text, and whether it stays."""
+    return quality_classifier.classify(read(spark, base_dir, "documents"), trusted_documents(spark, base_dir), ["doc_id", "lang"])
