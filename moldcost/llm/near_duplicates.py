@@ -99,9 +99,9 @@ def _sketcher(length: int, rows: int):
                 at[1:] = np.cumsum(np.where(counts > 0, bands, 0))
                 own = batch.slice(block.first_row, block.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), own.column("text_key"), pa.array(counts, pa.int64()),
+                    [own.column("doc_id"), own.column("row_key"), pa.array(counts, pa.int64()),
                      pa.array(node.view(np.int64)), pa.ListArray.from_arrays(pa.array(at), pa.array(keys.ravel().view(np.int64)))],
-                    names=["doc_id", "text_key", "n_shingles", "node", "bands"])
+                    names=["doc_id", "row_key", "n_shingles", "node", "bands"])
 
     return sketch
 
@@ -193,17 +193,17 @@ def _verifier(length: int, percent: int):
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
                           percent: int = SIMILAR_PERCENT, miss: float = MISS_PROBABILITY) -> DataFrame:
-    """For each row of ``docs``: doc_id, text_key, n_shingles, component_id (smallest id reachable by links).
+    """For each row of ``docs``: doc_id, row_key, n_shingles, component_id (smallest id reachable by links).
 
-    ``text_key`` is ``xxhash64`` of the text and tells apart rows that repeat an id.
+    ``row_key`` is ``xxhash64`` of id and text and tells apart rows that repeat an id.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("row_key"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     sketched = staged(texts.mapInArrow(
         _sketcher(shingle, band_rows(percent / 100, miss)),
-        f"doc_id {kind}, text_key long, n_shingles long, node long, bands array<long>"), "sketches")
+        f"doc_id {kind}, row_key long, n_shingles long, node long, bands array<long>"), "sketches")
     nodes = staged(sketched.filter("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first")), "nodes")
+        F.min("doc_id").alias("smallest"), F.min("row_key").alias("row_key")), "nodes")
 
     banded = sketched.select(F.explode("bands").alias("band"), "node")
     hubs = staged(banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
@@ -211,10 +211,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = connected_components(banded.join(hubs, "band").filter("node <> hub").select(
         F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
 
-    members = groups.join(nodes, "node").select("node", "label", "first.doc_id", "first.text_key")
-    found = texts.join(members, [texts.doc_id.eqNullSafe(members.doc_id), texts.text_key == members.text_key]).select(
-        "node", "label", "text")
-    found = staged(found, "candidates")
+    members = groups.join(nodes, "node").select("node", "label", "row_key")
+    found = staged(texts.join(members, "row_key").select("node", "label", "text"), "candidates")
     sizes = found.groupBy("label").agg(F.sum(F.length("text")).alias("size"))
     tasks = max(1, found.count() // NODES_PER_TASK)
     blocks = F.ceil(F.col("size") / BLOCK_TEXT).cast("int")
@@ -230,11 +228,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     labels = connected_components(links)
     labelled = nodes.join(labels, "node", "left").select(
-        "node", F.col("first.doc_id").alias("smallest"), F.coalesce("label", "node").alias("label"))
+        "node", "smallest", F.coalesce("label", "node").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("smallest").alias("component_id"))
     component = staged(labelled.join(smallest, "label").select("node", "component_id"), "components")
     return sketched.join(component, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "row_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -243,8 +241,6 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Documents without words all stay.  Of rows that repeat one document, one stays.
     """
     groups = near_duplicate_groups(docs, doc_id, text, **options)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), (F.col("n_shingles") == 0).alias("_empty")).distinct()
-    own = docs.withColumn("_text_key", F.xxhash64(text))
-    joined = own.join(kept, [own[doc_id].eqNullSafe(kept["_id"]), own["_text_key"] == kept["_key"]])
-    return joined.dropDuplicates(["_id", "_key"]).select(*[docs[c] for c in docs.columns])
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64(doc_id, text).alias("row_key"))
+    return rows.join(kept, "row_key").dropDuplicates(["row_key"]).select("row.*")

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .tables import staged
 from .words import Lookup, WordBlock, mix, word_blocks
@@ -157,8 +158,9 @@ def classify(docs: DataFrame, trusted: DataFrame, keep: list[str], doc_id: str =
         docs.filter(F.length(text) <= SAMPLE_CHARS).join(learn, docs[doc_id] == learn["_id"]).select(F.col(text).alias("text"))))
 
     own = docs.select(*(F.col(f"`{c}`") for c in keep), F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), F.col(text).alias("_text"))
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema if f.name != "_text")
-    scored = staged(own.mapInArrow(_scorer(model), f"{types}, n_words long, surprise double"), "surprise")
+    fields = [f for f in own.schema if f.name != "_text"]
+    scored = staged(own.mapInArrow(_scorer(model), T.StructType(
+        [*fields, T.StructField("n_words", T.LongType()), T.StructField("surprise", T.DoubleType())])), "surprise")
     judged = scored.filter("n_words > 0").join(F.broadcast(chosen.filter("not learn")), "_id")
     mean = F.col("surprise") / F.col("n_words")
     medians = judged.groupBy("_lang").agg(F.percentile_approx(mean, 0.5, 10_000).alias("median"))
@@ -170,3 +172,11 @@ def classify(docs: DataFrame, trusted: DataFrame, keep: list[str], doc_id: str =
     out = scored.join(F.broadcast(limits), F.col("_lang").eqNullSafe(F.col("_of")), "left")
     return out.select(*(F.col(f"`{c}`") for c in keep), "n_words", F.when(F.col("n_words") > 0, F.exp(smooth)).alias("perplexity"),
                       F.exp("limit").alias("threshold"), F.coalesce((F.col("n_words") == 0) | (smooth <= F.col("limit")), F.lit(True)).alias("kept"))
+
+
+def keep_good(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", **options) -> DataFrame:
+    """Keep the documents that ``classify`` does not reject, with their own columns."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(doc_id).alias("doc_id"),
+                       F.col(text).alias("text"), F.col(lang).alias("lang"))
+    judged = classify(rows, trusted.select(F.col(doc_id).alias("doc_id")), ["row"], **options)
+    return judged.filter("kept").select("row.*")

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_model, mixing, near_duplicates, quality_classifier, quality_rules, secrets, sharding
+from . import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    sharding,
+    token_shards,
+)
 from .tables import read, staged
 
 SHARDS = 40
@@ -97,3 +109,12 @@ def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def classify_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Give every document's perplexity under a model of trusted text, and whether it stays."""
     return quality_classifier.classify(read(spark, base_dir, "documents"), trusted_documents(spark, base_dir), ["doc_id", "lang"])
+
+
+def order_documents_for_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn all documents into token sequences at random, fixed slots of binary shards.
+
+    The vocabulary file lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = token_shards.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return token_shards.training_order(read(spark, base_dir, "documents"), ranks)
