@@ -149,7 +149,7 @@ def _matches(words: np.ndarray, bounds: np.ndarray, suffixes: Suffixes, window:
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                 item_text: str = "text", window: int = WINDOW) -> DataFrame:
+                 item_text: str = "text", window: int = WINDOW, words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """Add ``n_words`` and ``matches`` (item, first word, number of words) to every document.
 
     The columns' names must be free in ``docs``.  All rows stay, and texts are not shuffled.
@@ -158,7 +158,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     context = docs.sparkSession.sparkContext
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("matches", MATCH)])
     out = None
-    for part in benchmark_passes(benchmark, item_id, item_text, window):
+    for part in benchmark_passes(benchmark, item_id, item_text, window, words_per_pass):
         shared = context.broadcast(part)
         out = (docs if out is None else out).mapInArrow(_searcher(shared, text, window, docs.columns), schema)
     if out is None:
