@@ -27,7 +27,7 @@ from .words import Lookup, WordBlock, mix, word_blocks
 
 ORDER = 3
 #: Trusted documents per language that the model learns from, about; as many again set the threshold.
-SAMPLE = 1_000
+SAMPLE = 300
 #: Longest text, in characters, that the sample takes.
 SAMPLE_CHARS = 50_000
 QUANTILE = 0.99
