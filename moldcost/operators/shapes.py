@@ -82,7 +82,7 @@ def breakdown(view: DataFrame, metric: str, start: date, end: date, group_by: li
         raise ValueError("a breakdown needs a dimension")
     rows = filter_dimensions(scan_period(view, start, end), filters)
     out = _sums(rows, keys).select(*keys, metric_from_sums(metric).alias(metric))
-    return out.orderBy(*_order(metric, keys, descending)).limit(min(limit, catalog.MAX_ROWS))
+    return out.orderBy(*_order(metric, keys, descending)).limit(limit)
 
 
 def trend(view: DataFrame, metrics: list[str], start: date, end: date,

@@ -15,7 +15,7 @@ from .. import catalog
 from ..functions.dates import lit_date
 from ..operators import report
 from ..session import work_dir
-from ..sources.store import write_partitioned
+from ..sources.store import replace_partition
 from .model import CostModel
 
 
@@ -37,17 +37,12 @@ def format_report_figures(spark: SparkSession, base_dir: str, month: date = cata
     return report.format_report_figures(worst, report.factory_summary(model.mart, month))
 
 
-def _with_month(df: DataFrame, month: date) -> DataFrame:
-    return df.withColumn("target_month", lit_date(month))
-
-
 def threshold_alerts(spark: SparkSession, base_dir: str, month: date = catalog.REPORT_MONTH,
                      threshold: float = 0.05, n: int = 3, out_dir: str | None = None) -> DataFrame:
     """Alerts for factories past the variance-rate threshold; written under ``out_dir`` by month."""
     out_dir = out_dir or work_dir(spark, "alerts")
     alerts = report.threshold_alerts(CostModel.of(spark, base_dir).mart, month, threshold, n)
-    write_partitioned(_with_month(alerts, month), out_dir)
-    stored = spark.read.parquet(out_dir).filter(F.col("target_month") == lit_date(month))
+    stored = replace_partition(alerts, out_dir, month.isoformat())
     return stored.select("factory_code", "factory_name", "factory_rate", "rank", "product_code", "variance_amount")
 
 
@@ -58,6 +53,4 @@ def outbound_extract(spark: SparkSession, base_dir: str, month: date = catalog.R
     model = CostModel.of(spark, base_dir)
     worst = report.worst_n_by_factory(model.mart_measures, month, 10)
     extract = report.outbound_extract(model.mart, worst, model.t.products, model.t.customers, month)
-    write_partitioned(_with_month(extract, month), out_dir)
-    stored = spark.read.parquet(out_dir).filter(F.col("target_month") == lit_date(month))
-    return stored.drop("target_month")
+    return replace_partition(extract, out_dir, month.isoformat())

@@ -3,11 +3,12 @@
 Jobs that persist intermediate results write under the folder the session names in
 ``spark.checkpoint.dir``; on a cluster this is shared storage that survives the loss
 of an executor.  Only when that setting is absent (a local test session) do we pick a
-fresh local folder ourselves.
+fresh local folder ourselves; a cluster session without one is refused.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -48,8 +49,12 @@ LOCAL_FALLBACK_KEY = "moldcost.local.checkpoint.dir"
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing a local one only when none is set."""
-    current = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(LOCAL_FALLBACK_KEY, None)
+    context = spark.sparkContext
+    current = (context.getConf().get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
+               or spark.conf.get(LOCAL_FALLBACK_KEY, None))
     if not current:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="moldcost-ckpt-")
         spark.conf.set(LOCAL_FALLBACK_KEY, current)
     if not spark.sparkContext.getCheckpointDir():

@@ -11,7 +11,7 @@ SELECT source_file,
        CAST(count(DISTINCT lot_id) AS BIGINT) AS lots,
        CAST(count(DISTINCT CASE WHEN lot_id IN (SELECT lot_id FROM corrected) THEN lot_id END) AS BIGINT)
            AS corrected_lots,
-       CAST(sum(CASE WHEN loaded_at >= CAST(date_trunc('month', produced_on) + INTERVAL 1 MONTH + INTERVAL 9 DAY
+       CAST(sum(CASE WHEN loaded_at > CAST(date_trunc('month', produced_on) + INTERVAL 1 MONTH + INTERVAL 9 DAY
                                               AS TIMESTAMP) THEN copies ELSE 0 END) AS BIGINT) AS late_rows,
        CAST(sum(CASE WHEN factory_code NOT IN (SELECT factory_code FROM factories)
                        OR product_code NOT IN (SELECT product_code FROM products)

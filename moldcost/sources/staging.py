@@ -123,7 +123,7 @@ def upload_quality(lots: DataFrame, factories: DataFrame, products: DataFrame) -
                  F.sum(F.col("_copies") - 1).alias("repeated_rows"),
                  F.countDistinct("lot_id").alias("lots"),
                  F.countDistinct(F.when(F.col("_corrected"), F.col("lot_id"))).alias("corrected_lots"),
-                 F.sum(F.when(F.col("loaded_at") >= close, F.col("_copies")).otherwise(0)).alias("late_rows"),
+                 F.sum(F.when(F.col("loaded_at") > close, F.col("_copies")).otherwise(0)).alias("late_rows"),
                  F.sum(F.when(F.size("reasons") > 0, F.col("_copies")).otherwise(0)).alias("rejected_rows"))
             .select("source_file", *[F.col(c).cast("bigint") for c in
                                      ["rows", "repeated_rows", "lots", "corrected_lots", "late_rows",

@@ -34,6 +34,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "target_mon
               .partitionBy(partition_col).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, value: str, partition_col: str = "target_month") -> DataFrame:
+    """Replace one partition of a stored table by ``df``, also when that leaves it empty; returns its rows."""
+    rows = df.drop(partition_col)
+    folder = f"{path.rstrip('/')}/{partition_col}={value}"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    return df.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Read a stored table, or None when it does not exist yet."""
     try:
