@@ -17,7 +17,7 @@ from ..functions.dates import lit_date
 from ..operators import costing, report
 from ..session import work_dir
 from ..sources import staging
-from ..sources.store import merge_latest, write_partitioned
+from ..sources.store import merge_latest, replace_partition, write_partitioned
 from ..sources.tables import SCHEMAS, Tables
 from .model import CostModel
 
@@ -74,7 +74,7 @@ def replace_month_partition(spark: SparkSession, base_dir: str, month: date = ca
     stage_and_write_lots(spark, t, out_dir)
     reloaded = staging.stage_lots(t.production_lots, t.factories, t.products).filter(
         F.col("target_month") == lit_date(month))
-    write_partitioned(reloaded, f"{out_dir}/lot_history", spread_by=["lot_id"])
+    replace_partition(reloaded, f"{out_dir}/lot_history", month.isoformat())
     return _stored(spark, f"{out_dir}/lot_history",
                    ["lot_id", "target_month", "factory_code", "product_code", "hours", "qty_kg", "loaded_at"])
 
@@ -160,10 +160,7 @@ def month_close_run(spark: SparkSession, base_dir: str, month: date = catalog.RE
     fact = costing.build_cost_fact(lots, bookings, pools, budgets, t.factories, t.products, t.customers,
                                    with_measures=True).filter(F.col("target_month").isin(*months))
     mart = costing.build_variance_mart(fact, keep_measures=True).filter(F.col("target_month") == lit_date(month))
-    write_partitioned(mart, f"{out_dir}/mart_measures")
-    stored = spark.read.parquet(f"{out_dir}/mart_measures").filter(F.col("target_month") == lit_date(month))
-    worst = report.worst_n_by_factory(stored, month, 10).withColumn("target_month", lit_date(month))
-    write_partitioned(worst, f"{out_dir}/worst_rows")
-    alerts = report.threshold_alerts(stored, month, threshold).withColumn("target_month", lit_date(month))
-    write_partitioned(alerts, f"{out_dir}/alerts")
+    stored = replace_partition(mart, f"{out_dir}/mart_measures", month.isoformat()).withColumn("target_month", lit_date(month))
+    replace_partition(report.worst_n_by_factory(stored, month, 10), f"{out_dir}/worst_rows", month.isoformat())
+    replace_partition(report.threshold_alerts(stored, month, threshold), f"{out_dir}/alerts", month.isoformat())
     return report.factory_summary(stored, month)

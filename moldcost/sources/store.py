@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.joins import bounded_broadcast
 from ..session import work_dir
 
 
@@ -70,18 +69,26 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, keys: list
                  partition_col: str, order_col: str = "loaded_at", spread_by: list[str] | None = None) -> DataFrame:
     """Merge ``incoming`` into the stored table at ``path``: per key the latest row wins.
 
-    Only the partitions that ``incoming`` touches are rewritten.  Returns the stored table.
+    Keys are looked up in every partition, as a corrected row may belong to another one.  Only partitions
+    that lose, gain or change rows are rewritten.  Returns the stored table.
     """
     schema = incoming.schema
     existing = read_stored(spark, path, schema)
+    touched = []
     if existing is None:
         merged = latest_per_key(incoming, keys, order_col)
     else:
-        touched = incoming.select(partition_col).distinct()
-        current = existing.join(bounded_broadcast(touched), partition_col, "left_semi")
+        moved = existing.join(incoming.select(*keys).distinct(), keys, "left_semi").select(partition_col)
+        touched = [row[0] for row in incoming.select(partition_col).union(moved).distinct().collect()]
+        current = existing.filter(F.col(partition_col).isin(touched))
         merged = latest_per_key(current.unionByName(incoming), keys, order_col)
     staging = work_dir(spark, "merge-staging")
     merged.select(*schema.names).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(merged.select(*schema.names).schema).parquet(staging)
     write_partitioned(staged, path, partition_col, spread_by=spread_by)
+    if touched:
+        filled = {row[0] for row in staged.select(partition_col).distinct().collect()}
+        for value in touched:
+            if value not in filled and value is not None:  # all its rows moved elsewhere
+                replace_partition(staged.limit(0), path, str(value), partition_col)
     return spark.read.schema(schema).parquet(path)

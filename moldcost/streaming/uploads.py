@@ -70,15 +70,14 @@ def provisional_month(spark: SparkSession, inbox: str, out_dir: str, factories:
                       open_month: date, max_files: int = 16) -> DataFrame:
     """Running production figures of the open month per factory and product as lots arrive.
 
-    Lots of the month are merged by lot_id (a correction replaces its earlier row), and the
-    month's figures are recomputed from that one month of lots after each batch.
+    Lots are merged by lot_id (a correction replaces its earlier row, also when it moves the lot to or
+    from another month), and the month's figures are recomputed from its own partition after each batch.
     """
     lots_path, result = f"{out_dir}/open_lots", f"{out_dir}/provisional"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lots, _ = _staged_batch(batch, factories, products)
-        lots = lots.filter(F.col("target_month") == lit_date(open_month))
-        stored = merge_latest(spark, lots_path, lots, ["lot_id"], "target_month")
+        stored = merge_latest(spark, lots_path, lots, ["lot_id"], "target_month", spread_by=["lot_id"])
         figures = (stored.filter(F.col("target_month") == lit_date(open_month))
                    .groupBy("factory_code", "product_code")
                    .agg(F.count_distinct("lot_id").alias("lots"), F.sum("hours").cast("decimal(18,2)").alias("hours"),

@@ -73,3 +73,16 @@ def test_numbers_of_any_length_get_a_verdict(spark, quoted, verdict):
     expected = spark.createDataFrame([(date(2026, 9, 1), "300001", "*", "total_cost_man", Decimal("12.50"))],
                                      "target_month date, factory_code string, product_code string, column_name string, expected decimal(18,2)")
     assert [r.verdict for r in audit.verify_claims(comments, expected).collect()] == [verdict]
+
+
+def test_a_corrected_lot_moves_between_months(spark, tmp_path):
+    from moldcost.sources.store import merge_latest
+
+    path, kind = str(tmp_path / "lots"), "lot_id long, qty int, target_month date, loaded_at int"
+    august, september = date(2026, 8, 1), date(2026, 9, 1)
+    steps = [([(1, 10, august, 1), (2, 20, september, 1)], {(1, 10, august), (2, 20, september)}),
+             ([(1, 11, september, 2)], {(1, 11, september), (2, 20, september)}),
+             ([(2, 21, august, 3), (1, 9, august, 1)], {(1, 11, september), (2, 21, august)})]
+    for rows, want in steps:
+        stored = merge_latest(spark, path, spark.createDataFrame(rows, kind), ["lot_id"], "target_month")
+        assert {(r.lot_id, r.qty, r.target_month) for r in stored.collect()} == want
