@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,10 @@ KEY = 20_240
 FEISTEL_ROUNDS = 4
 #: How byte-level BPE vocabularies split text before merging; each piece is encoded on its own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts of these characters alone are cut faster by the standard library, into the same pieces.
+LATIN = r"A-Za-zÀ-ÖØ-öø-ɏ"
+LATIN_TEXT = rf"[\t\n\r -~{LATIN}]*"
+LATIN_PIECES = rf" ?[{LATIN}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+"
 #: Encoded pieces that a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -47,7 +52,8 @@ class _Encoder(dict):
         import tiktoken
 
         super().__init__()
-        self.pieces = regex.compile(PIECES).findall
+        self.any_pieces, self.latin_pieces = regex.compile(PIECES).findall, re.compile(LATIN_PIECES).findall
+        self.is_latin = re.compile(LATIN_TEXT).fullmatch
         self.encode = tiktoken.Encoding("pieces", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
@@ -56,6 +62,9 @@ class _Encoder(dict):
         ids = self[piece] = np.array(self.encode(piece), "<u2").tobytes()
         return ids
 
+    def pieces(self, text: str) -> list[str]:
+        return (self.latin_pieces if self.is_latin(text) else self.any_pieces)(text)
+
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
