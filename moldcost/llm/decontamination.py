@@ -26,8 +26,8 @@ from .words import ALPHANUMERIC, gram_hashes, starts_within, word_blocks
 WINDOW = 13
 #: Benchmark words searched in one pass over a shard; a larger benchmark takes more passes.
 WORDS_PER_PASS = 2_000_000
-#: Share of a document's words in matches from which it counts as contaminated.
-CONTAMINATED_SHARE = 0.05
+#: Percentage of a document's words in matches from which it counts as contaminated.
+CONTAMINATED_PERCENT = 5
 
 _FILTER_BITS = 22
 
@@ -207,9 +207,9 @@ def hit_words(matches: str | Column = "matches") -> Column:
         (s["words"] + F.greatest(m["b"] - F.greatest(s["end"], m["a"]), F.lit(0))).alias("words")), lambda s: s["words"])
 
 
-def is_contaminated(n_hit: Column, n_words: Column, share: float = CONTAMINATED_SHARE) -> Column:
-    """Whether at least ``share`` of the words, and at least one, lie in matches."""
-    return (n_hit > 0) & (n_hit >= F.lit(share) * n_words)
+def is_contaminated(n_hit: Column, n_words: Column, percent: int = CONTAMINATED_PERCENT) -> Column:
+    """Whether at least ``percent`` of the words, and at least one, lie in matches."""
+    return (n_hit > 0) & (100 * n_hit >= percent * n_words)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import BROADCAST_MAX_ROWS
 from .tables import staged
 
 CORE = 0.75
@@ -99,23 +100,27 @@ def _factored(moments: DataFrame) -> DataFrame:
 
 
 def robust_estimates(stats: DataFrame) -> DataFrame:
-    """Mean and factored covariance of the most ordinary rows of each ``group``: group, rows, estimate."""
+    """Mean and factored covariance of the most ordinary rows of each ``group``: group, rows, estimate.
+
+    Up to ``BROADCAST_MAX_ROWS`` groups the estimates go to the rows, so that a large group stays spread out.
+    """
     pairs = [(i, j) for i in range(len(STATISTICS)) for j in range(i + 1)]
     medians = stats.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *(
         F.percentile_approx(name, [0.16, 0.5, 0.84], 1000).alias(f"q_{i}") for i, name in enumerate(STATISTICS)))
     start = medians.select("group", "rows", *(F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(STATISTICS))), *(
         ((F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 2, 2)) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs))
     estimates = staged(_factored(start), "estimates")
+    spread = F.broadcast if estimates.count() <= BROADCAST_MAX_ROWS else lambda df: df
     for _ in range(STEPS):
-        far = stats.join(estimates, "group").withColumn("distance", _distance())
+        far = stats.join(spread(estimates), "group").withColumn("distance", _distance())
         core = far.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("core"))
-        inside = far.drop("estimate").join(core, "group").filter("distance <= core")
+        inside = far.drop("estimate").join(spread(core), "group").filter("distance <= core")
         moments = inside.groupBy("group").agg(
             F.first("rows").alias("rows"), *(F.avg(name).alias(f"m_{i}") for i, name in enumerate(STATISTICS)),
             *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c_{i}_{j}") for i, j in pairs))
         # Leaving out the farthest quarter makes the core look tighter than the whole; 1.7 makes up for it.
         estimates = staged(_factored(moments.withColumns({f"c_{i}_{j}": F.col(f"c_{i}_{j}") * 1.7 for i, j in pairs})), "estimates")
-    return estimates
+    return spread(estimates)
 
 
 def with_distance(stats: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:

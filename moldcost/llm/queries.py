@@ -49,7 +49,7 @@ def find_contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame
     return found.select("doc_id", "n_words", decontamination.hit_words().alias("n_hit"), items.alias("items")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.encode(F.array_join("items", ","), "UTF-8"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
