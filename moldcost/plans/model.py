@@ -7,13 +7,15 @@ the rows loaded by then.
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import cached_property
+from datetime import date, datetime
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_close, month_start
+from ..functions.dates import lit_date, month_close, month_start, shift_month
+from ..functions.joins import bounded_broadcast
 from ..operators import costing
 from ..sources import staging
 from ..sources.tables import Tables
@@ -31,6 +33,22 @@ def loaded_by_close(df: DataFrame, month: Column) -> DataFrame:
     return df.filter(F.col("loaded_at") <= month_close(month))
 
 
+#: First and last month of a period, as first days.
+Period = tuple[date, date]
+#: Lot ids that are sent to every task at most; more are matched by an ordinary join.
+MAX_SENT_LOTS = 2_000_000
+
+
+def with_year_before(start: date, end: date) -> list[Period]:
+    """A period and the same months a year earlier."""
+    return [(start, end), (shift_month(start, -12), shift_month(end, -12))]
+
+
+def in_periods(day: Column, periods: list[Period]) -> Column:
+    """Whether a date lies in the months of any period."""
+    return reduce(or_, [(day >= lit_date(start)) & (day < lit_date(shift_month(end, 1))) for start, end in periods])
+
+
 class CostModel:
     """Lazily built DataFrames of the cost model over one set of input tables.
 
@@ -38,40 +56,64 @@ class CostModel:
     month as it was known at that month's close: a month's figures depend only on that
     month's lots, bookings, pools and budgets, so one pass with a per-row cut-off gives
     every month's closing figures at once.
+
+    ``periods`` limits the model to the months asked for.  Of all uploads only the lots with any row in
+    these months are settled, with all their rows and bookings, so that a lot corrected into or out of a
+    month counts as it does in the whole model.  Prior-year figures need the months a year earlier, too.
     """
 
-    def __init__(self, tables: Tables, cutoff: datetime | None = None, as_closed: bool = False):
+    def __init__(self, tables: Tables, cutoff: datetime | None = None, as_closed: bool = False,
+                 periods: list[Period] | None = None):
         self.t = tables
         self.cutoff = cutoff
         self.as_closed = as_closed
+        self.periods = periods
 
     @classmethod
     def of(cls, spark: SparkSession, base_dir: str, cutoff: datetime | None = None,
-           as_closed: bool = False) -> "CostModel":
-        return cls(Tables(spark, base_dir), cutoff, as_closed)
+           as_closed: bool = False, periods: list[Period] | None = None) -> "CostModel":
+        return cls(Tables(spark, base_dir), cutoff, as_closed, periods)
+
+    def _of_periods(self, df: DataFrame, day: str) -> DataFrame:
+        return df.filter(in_periods(F.col(day), self.periods)) if self.periods else df
 
     @cached_property
-    def raw_lots(self) -> DataFrame:
+    def _all_lots(self) -> DataFrame:
         lots = loaded_by(self.t.production_lots, self.cutoff)
         return loaded_by_close(lots, month_start(F.col("produced_on"))) if self.as_closed else lots
 
+    @cached_property
+    def _lot_ids(self) -> DataFrame:
+        """Ids of the lots with any row in the periods."""
+        ids = self._of_periods(self._all_lots, "produced_on").select(F.col("lot_id").alias("_lot_id")).distinct()
+        return bounded_broadcast(ids, MAX_SENT_LOTS)
+
+    def _of_lots(self, df: DataFrame) -> DataFrame:
+        if not self.periods:
+            return df
+        return df.join(self._lot_ids, F.col("lot_id").eqNullSafe(F.col("_lot_id")), "left_semi")
+
+    @cached_property
+    def raw_lots(self) -> DataFrame:
+        return self._of_lots(self._all_lots)
+
     @cached_property
     def raw_bookings(self) -> DataFrame:
-        return loaded_by(self.t.material_bookings, self.cutoff)
+        return self._of_lots(loaded_by(self.t.material_bookings, self.cutoff))
 
     @cached_property
     def pools(self) -> DataFrame:
-        pools = loaded_by(self.t.overhead_pools, self.cutoff)
+        pools = self._of_periods(loaded_by(self.t.overhead_pools, self.cutoff), "target_month")
         return loaded_by_close(pools, F.col("target_month")) if self.as_closed else pools
 
     @cached_property
     def budgets(self) -> DataFrame:
-        budgets = loaded_by(self.t.cost_budgets, self.cutoff)
+        budgets = self._of_periods(loaded_by(self.t.cost_budgets, self.cutoff), "target_month")
         return loaded_by_close(budgets, F.col("target_month")) if self.as_closed else budgets
 
     @cached_property
     def lots(self) -> DataFrame:
-        return staging.stage_lots(self.raw_lots, self.t.factories, self.t.products)
+        return self._of_periods(staging.stage_lots(self.raw_lots, self.t.factories, self.t.products), "target_month")
 
     @cached_property
     def bookings(self) -> DataFrame:

@@ -15,13 +15,17 @@ from .. import catalog
 from ..functions.dates import fiscal_half, fiscal_year, fiscal_year_of, lit_date, shift_month
 from ..functions.money import as_money, ratio
 from ..operators import metrics, shapes
-from .model import CostModel
+from .model import CostModel, Period, with_year_before
 
 
 def last_month(today: date) -> date:
     return shift_month(date(today.year, today.month, 1), -1)
 
 
+def _view(spark: SparkSession, base_dir: str, periods: list[Period]) -> DataFrame:
+    return CostModel.of(spark, base_dir, periods=periods).view
+
+
 def catalog_metrics_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven catalog metrics per month and factory over the whole history."""
     view = CostModel.of(spark, base_dir).view
@@ -36,7 +40,7 @@ def aggregate_period(spark: SparkSession, base_dir: str, today: date = catalog.R
         start, end, provisional = this, this, True
     else:
         start, end, provisional = fy_start, shift_month(this, -1), False
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, [(start, end)])
     out = shapes.aggregate(view, metrics.ALL_METRICS, start, end)
     return out.select(lit_date(start).alias("start_month"), lit_date(end).alias("end_month"),
                       F.lit(provisional).alias("provisional"), *metrics.ALL_METRICS)
@@ -46,7 +50,7 @@ def breakdown_by_product(spark: SparkSession, base_dir: str, today: date = catal
                          factory_name: str = "北浜第一成形工場") -> DataFrame:
     """Last month's total cost for one factory, by product, largest first (at most 200 rows)."""
     month = last_month(today)
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, [(month, month)])
     top = shapes.breakdown(view, "total_cost", month, month, ["product"], {"factory": [factory_name]})
     return shapes.with_position(top, [F.col("total_cost").desc_nulls_last(), F.col("product_name").asc_nulls_last()]
                                 ).select("position", "product_name", "total_cost")
@@ -54,9 +58,9 @@ def breakdown_by_product(spark: SparkSession, base_dir: str, today: date = catal
 
 def breakdown_two_dims(spark: SparkSession, base_dir: str, fiscal_year: int = 2025) -> DataFrame:
     """Budget variance of one fiscal year by factory and customer, largest overrun first."""
-    view = CostModel.of(spark, base_dir).view
-    return shapes.breakdown(view, "cost_budget_variance", date(fiscal_year, 4, 1), date(fiscal_year + 1, 3, 1),
-                            ["factory", "customer"])
+    start, end = date(fiscal_year, 4, 1), date(fiscal_year + 1, 3, 1)
+    view = _view(spark, base_dir, [(start, end)])
+    return shapes.breakdown(view, "cost_budget_variance", start, end, ["factory", "customer"])
 
 
 def trend_monthly(spark: SparkSession, base_dir: str, today: date = catalog.REFERENCE_DAY,
@@ -64,7 +68,7 @@ def trend_monthly(spark: SparkSession, base_dir: str, today: date = catalog.REFE
     """Monthly total cost and cost per kg of one product over the last closed months."""
     end = last_month(today)
     start = shift_month(end, -(months - 1))
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, [(start, end)])
     return shapes.trend(view, ["total_cost", "cost_per_kg"], start, end, {"product": [product_name]})
 
 
@@ -72,7 +76,7 @@ def compare_prev_year(spark: SparkSession, base_dir: str, fiscal_year: int = 202
     """Total cost by customer for a fiscal half against the same months a year earlier."""
     start = date(fiscal_year, 4, 1) if half == "H1" else date(fiscal_year, 10, 1)
     end = shift_month(start, 5)
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, with_year_before(start, end))
     out = shapes.compare(view, "total_cost", start, end, "prev_year", ["customer"])
     return (out.orderBy(F.col("value").desc_nulls_last(), F.col("customer_name").asc_nulls_last())
                .limit(catalog.MAX_ROWS))
@@ -82,7 +86,7 @@ def compare_prev_month(spark: SparkSession, base_dir: str, today: date = catalog
                        customer_name: str = "得意先03株式会社") -> DataFrame:
     """Last month's budget variance by product against the month before, for one customer."""
     month = last_month(today)
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, [(shift_month(month, -1), month)])
     out = shapes.compare(view, "cost_budget_variance", month, month, "prev_month", ["product"],
                          {"customer": [customer_name]})
     return (out.orderBy(F.col("value").desc_nulls_last(), F.col("product_name").asc_nulls_last())
@@ -91,15 +95,15 @@ def compare_prev_month(spark: SparkSession, base_dir: str, today: date = catalog
 
 def ranking_top_products(spark: SparkSession, base_dir: str, fiscal_year: int = 2025, n: int = 10) -> DataFrame:
     """Company-wide top products by total cost in one fiscal year."""
-    view = CostModel.of(spark, base_dir).view
-    return shapes.ranking(view, "total_cost", date(fiscal_year, 4, 1), date(fiscal_year + 1, 3, 1),
-                          ["product"], n)
+    start, end = date(fiscal_year, 4, 1), date(fiscal_year + 1, 3, 1)
+    view = _view(spark, base_dir, [(start, end)])
+    return shapes.ranking(view, "total_cost", start, end, ["product"], n)
 
 
 def ranking_by_change(spark: SparkSession, base_dir: str, month: date = catalog.REPORT_MONTH,
                       n: int = 5) -> DataFrame:
     """Products whose total cost rose most against the same month a year earlier."""
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, with_year_before(month, month))
     return shapes.ranking_by_change(view, "total_cost", month, month, "prev_year", ["product"], "diff", n)
 
 
@@ -107,7 +111,7 @@ def filter_dimensions(spark: SparkSession, base_dir: str, start: date = date(202
                       end: date = date(2026, 9, 1), filters: dict | None = None) -> DataFrame:
     """Cost, budget and variance by product under name filters (OR within, AND across dimensions)."""
     filters = filters or {"customer": ["得意先01株式会社", "得意先02株式会社"], "factory": ["北浜第一成形工場"]}
-    view = CostModel.of(spark, base_dir).view
+    view = _view(spark, base_dir, [(start, end)])
     rows = shapes.filter_dimensions(shapes.scan_period(view, start, end), filters)
     out = (rows.groupBy("product_name")
                .agg(as_money(F.sum("total_cost")).alias("total_cost"),

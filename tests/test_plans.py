@@ -8,8 +8,12 @@ import re
 import tempfile
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from moldcost.operators import shapes
 from moldcost.plans import loads
+from moldcost.plans.model import CostModel, with_year_before
+from moldcost.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -49,7 +53,26 @@ def test_comparison_reads_both_months_in_one_scan(spark, small_dir):
 
 
 def test_cost_fact_aggregates_lots_partially_before_shuffle(spark, small_dir):
-    from moldcost.plans.model import CostModel
     plan = _plan(CostModel.of(spark, small_dir).fact)
     assert "HashAggregate" in plan and "partial_sum" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_periods_change_no_figure_and_cut_uploads_before_the_shuffle(spark, small_dir, tmp_path):
+    """One lot is corrected into the month and one out of it; the month's figures stay those of the whole model."""
+    tables = Tables(spark, small_dir)
+    month = date(2026, 9, 1)
+    lots = tables.production_lots
+    moved = lots.filter("produced_on >= '2026-08-01' and produced_on < '2026-10-01'").withColumns({
+        "produced_on": F.when(F.month("produced_on") == 8, F.lit(date(2026, 9, 15))).otherwise(F.lit(date(2026, 8, 15))),
+        "loaded_at": F.lit("2027-01-01 00:00:00").cast("timestamp_ntz")}).filter("lot_id % 5 = 0")
+    assert moved.select("produced_on").distinct().count() == 2
+    lots.unionByName(moved).write.parquet(f"{tmp_path}/production_lots.parquet")
+    for name in ("material_bookings", "overhead_pools", "cost_budgets", "factories", "products", "customers"):
+        getattr(tables, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    part = CostModel.of(spark, str(tmp_path), periods=with_year_before(month, month))
+    rows = lambda model: sorted(map(str, model.mart.filter(F.col("target_month") == month).collect()))
+    assert rows(part) == rows(CostModel.of(spark, str(tmp_path))) != []
+    plan = _plan(part.raw_lots) + _plan(part.raw_bookings)
+    assert plan.count("BroadcastHashJoin LeftSemi") >= 2 and "SortMergeJoin" not in plan
+    assert "GreaterThanOrEqual(produced_on,2026-09-01)" in plan
