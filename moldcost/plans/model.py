@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import lit_date, month_close, month_start, shift_month
+from ..functions.dates import lit_date, month_close, shift_month
 from ..functions.joins import bounded_broadcast
 from ..operators import costing
 from ..sources import staging
@@ -53,9 +53,9 @@ class CostModel:
     """Lazily built DataFrames of the cost model over one set of input tables.
 
     ``cutoff`` rebuilds the model from rows loaded by that time.  ``as_closed`` rebuilds each
-    month as it was known at that month's close: a month's figures depend only on that
-    month's lots, bookings, pools and budgets, so one pass with a per-row cut-off gives
-    every month's closing figures at once.
+    month as it was known at that month's close, all months in one pass: a month's figures depend
+    only on its own lots, bookings, pools and budgets.  ``lot_id`` is then a pair of lot and month,
+    as a lot that changed month after a close counts in both.
 
     ``periods`` limits the model to the months asked for.  Of all uploads only the lots with any row in
     these months are settled, with all their rows and bookings, so that a lot corrected into or out of a
@@ -79,8 +79,7 @@ class CostModel:
 
     @cached_property
     def _all_lots(self) -> DataFrame:
-        lots = loaded_by(self.t.production_lots, self.cutoff)
-        return loaded_by_close(lots, month_start(F.col("produced_on"))) if self.as_closed else lots
+        return loaded_by(self.t.production_lots, self.cutoff)
 
     @cached_property
     def _lot_ids(self) -> DataFrame:
@@ -113,12 +112,14 @@ class CostModel:
 
     @cached_property
     def lots(self) -> DataFrame:
-        return self._of_periods(staging.stage_lots(self.raw_lots, self.t.factories, self.t.products), "target_month")
+        settle = staging.lots_at_close if self.as_closed else staging.stage_lots
+        return self._of_periods(settle(self.raw_lots, self.t.factories, self.t.products), "target_month")
 
     @cached_property
     def bookings(self) -> DataFrame:
-        staged = staging.stage_bookings(self.raw_bookings, self.raw_lots)
-        return loaded_by_close(staged, F.col("target_month")) if self.as_closed else staged
+        if self.as_closed:
+            return staging.bookings_at_close(self.raw_bookings, self.lots)
+        return staging.stage_bookings(self.raw_bookings, self.raw_lots)
 
     @cached_property
     def fact_measures(self) -> DataFrame:

@@ -8,10 +8,10 @@ keeps every rejected row with its reason so the owners of the source files can f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start
+from ..functions.dates import month_close, month_start
 from ..functions.joins import bounded_broadcast
 from .store import latest_per_key
 
@@ -72,6 +72,29 @@ def stage_bookings(bookings: DataFrame, lots: DataFrame) -> DataFrame:
     return tied.dropDuplicates(["lot_id", "booking_id"]).select(*BOOKING_COLUMNS)
 
 
+def lots_at_close(lots: DataFrame, factories: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted lots as each month knew them when it closed.
+
+    A row counts for its month if it was the lot's latest row at that month's close, so a lot that is
+    corrected into another month later stands in both.  ``lot_id`` becomes the pair of lot and month.
+    """
+    accepted = check_production_rows(lots, factories, products).filter(F.size("reasons") == 0)
+    dated = accepted.withColumn("target_month", month_start(F.col("produced_on")))
+    later = F.lead("loaded_at").over(Window.partitionBy("lot_id").orderBy("loaded_at"))
+    close = month_close(F.col("target_month"))
+    known = dated.withColumn("_later", later).filter(
+        (F.col("loaded_at") <= close) & (F.col("_later").isNull() | (F.col("_later") > close)))
+    return known.withColumn("lot_id", F.struct("lot_id", "target_month")).select(*LOT_COLUMNS)
+
+
+def bookings_at_close(bookings: DataFrame, lots: DataFrame) -> DataFrame:
+    """Accepted bookings of ``lots_at_close`` that were loaded by the close of the lot's month."""
+    valid = bookings.filter(F.col("lot_id").isNotNull() & F.col("amount").isNotNull())
+    keys = lots.select(F.col("lot_id").alias("_lot"), F.col("lot_id.lot_id").alias("lot_id"), "target_month")
+    tied = valid.join(keys, "lot_id").filter(F.col("loaded_at") <= month_close(F.col("target_month")))
+    return tied.dropDuplicates(["_lot", "booking_id"]).withColumn("lot_id", F.col("_lot")).select(*BOOKING_COLUMNS)
+
+
 def production_quarantine(lots: DataFrame, factories: DataFrame, products: DataFrame) -> DataFrame:
     """Rejected production rows, one row per reason, identical rows counted in ``n_rows``."""
     rows = (check_production_rows(lots, factories, products)

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from moldcost.operators import costing
+from moldcost.plans.analyses import restatement_impact
 from moldcost.sources import staging
 from moldcost.sources.tables import SCHEMAS
 
@@ -154,3 +155,25 @@ def test_rank_within_month_and_factory(model):
                  for (m, _), r in model["rows"].items() if m == SEP)
     assert [k for k, _ in sep] == [1, 2, 3]
     assert sep[0][1] >= sep[1][1] >= sep[2][1]
+
+
+def test_closed_figures_keep_lots_that_change_month_later(spark, masters, tmp_path):
+    first, second = "600001", "600002"
+    tables = dict(zip(("factories", "products", "customers"), masters))
+    tables["production_lots"] = df(spark, "production_lots", [
+        lot(1, date(2026, 8, 20), first, "M1", "1.00", "1.00", datetime(2026, 9, 1)),
+        lot(1, date(2026, 9, 2), first, "M1", "1.00", "1.00", datetime(2026, 9, 20)),     # after August closed
+        lot(2, date(2026, 9, 10), second, "M1", "1.00", "1.00", datetime(2026, 9, 15)),
+        lot(2, date(2026, 8, 10), second, "M1", "1.00", "1.00", datetime(2026, 10, 5)),   # before September closed
+        lot(3, date(2026, 9, 10), second, "M1", "1.00", "1.00", datetime(2026, 9, 15)),
+        lot(3, date(2026, 8, 10), second, "M1", "1.00", "1.00", datetime(2026, 10, 12))])  # after September closed
+    tables["material_bookings"] = df(spark, "material_bookings", [
+        (1, 1, "RZ", AUG, D("100.00"), None, datetime(2026, 9, 1)),
+        (2, 2, "RZ", SEP, D("30.00"), None, datetime(2026, 9, 15)),
+        (3, 3, "RZ", SEP, D("7.00"), None, datetime(2026, 9, 15))])
+    tables |= {name: df(spark, name, []) for name in ("overhead_pools", "cost_budgets")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.target_month: (r.closed_total_cost, r.current_total_cost, r.total_change, r.rows_changed)
+             for r in restatement_impact(spark, str(tmp_path)).collect()}
+    assert found == {AUG: (D("100.00"), D("37.00"), D("-63.00"), 2), SEP: (D("107.00"), D("100.00"), D("-7.00"), 1)}
