@@ -107,7 +107,10 @@ def production_quarantine(lots: DataFrame, factories: DataFrame, products: DataF
 def booking_quarantine(bookings: DataFrame, lots: DataFrame) -> DataFrame:
     """Rejected booking rows, one row per reason, identical rows counted in ``n_rows``."""
     known = lots.select("lot_id").distinct().withColumn("_known_lot", F.lit(True))
-    rows = (bookings.join(known, "lot_id", "left")
+    # Bookings without a lot stay out of the join, where one task would get them all.
+    checked = bookings.filter(F.col("lot_id").isNotNull()).join(known, "lot_id", "left").unionByName(
+        bookings.filter(F.col("lot_id").isNull()).withColumn("_known_lot", F.lit(None).cast("boolean")))
+    rows = (checked
             .withColumn("reasons", F.array_compact(F.array(
                 F.when(F.col("lot_id").isNull(), F.lit("null_lot")),
                 F.when(F.col("lot_id").isNotNull() & F.col("_known_lot").isNull(), F.lit("unknown_lot")),
