@@ -5,8 +5,8 @@ bounded sample of trusted documents in each language.  Counting is sharded by n-
 discounts, and joins of n-grams with their contexts give the probabilities.  As the sample bounds the tables,
 every task holds them and looks up the n-grams of whole documents.
 
-Another sample of trusted documents, which the model has not seen, shows how perplexity spreads in good text
-of each language.  A document is rejected beyond that language's threshold, which lies as far above the high
+All other trusted documents, which the model has not seen, show how perplexity spreads in good text of each
+language.  A document is rejected beyond that language's threshold, which lies as far above the high
 quantile as the quantile lies above the median.  Short texts are drawn towards the median, so a few unusual
 words do not condemn them.  Languages without trusted text reject nothing.
 """
@@ -26,9 +26,9 @@ from .tables import staged
 from .words import Lookup, WordBlock, mix, word_blocks
 
 ORDER = 3
-#: Trusted documents per language that the model learns from, about; as many again set the threshold.
+#: Trusted documents per language that the model learns from, about, and half of them at most; all others set the threshold.
 SAMPLE = 300
-#: Longest text, in characters, that the sample takes.
+#: Longest text, in characters, that the model learns from.
 SAMPLE_CHARS = 50_000
 QUANTILE = 0.99
 #: Words of median perplexity that every text counts as having besides its own.
@@ -149,11 +149,9 @@ def classify(docs: DataFrame, trusted: DataFrame, keep: list[str], doc_id: str =
     known = docs.select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), F.length(text).alias("_length")).filter(
         F.col("_length").between(1, SAMPLE_CHARS)).join(ids, "_id")
     place = F.pmod(F.xxhash64(F.lit(SEED), "_id"), F.lit(1 << 20)) / float(1 << 20)
-    rates = known.groupBy("_lang").agg((2 * sample / F.count(F.lit(1))).alias("rate"))
-    share = place / F.least(F.col("rate"), F.lit(1.0))
-    chosen = staged(known.join(F.broadcast(rates), known["_lang"].eqNullSafe(rates["_lang"])).filter(share < 1).select(
-        "_id", (share < 0.5).alias("learn")).distinct(), "trusted")
-    learn = F.broadcast(chosen.filter("learn").select("_id"))
+    rates = known.groupBy("_lang").agg((sample / F.count(F.lit(1))).alias("rate"))
+    chosen = known.join(F.broadcast(rates), known["_lang"].eqNullSafe(rates["_lang"])).filter(place < F.least(F.col("rate"), F.lit(0.5)))
+    learn = F.broadcast(staged(chosen.select("_id").distinct(), "learnt"))
     model = docs.sparkSession.sparkContext.broadcast(fit(
         docs.filter(F.length(text) <= SAMPLE_CHARS).join(learn, docs[doc_id] == learn["_id"]).select(F.col(text).alias("text"))))
 
@@ -161,7 +159,8 @@ def classify(docs: DataFrame, trusted: DataFrame, keep: list[str], doc_id: str =
     fields = [f for f in own.schema if f.name != "_text"]
     scored = staged(own.mapInArrow(_scorer(model), T.StructType(
         [*fields, T.StructField("n_words", T.LongType()), T.StructField("surprise", T.DoubleType())])), "surprise")
-    judged = scored.filter("n_words > 0").join(F.broadcast(chosen.filter("not learn")), "_id")
+    judged = staged(scored.filter("n_words > 0").select("_id", "_lang", "n_words", "surprise").join(learn, "_id", "left_anti")
+                    .join(ids, "_id").drop("_id"), "judged")
     mean = F.col("surprise") / F.col("n_words")
     medians = judged.groupBy("_lang").agg(F.percentile_approx(mean, 0.5, 10_000).alias("median"))
     smooth = (F.col("surprise") + PRIOR_WORDS * F.col("median")) / (F.col("n_words") + PRIOR_WORDS)
