@@ -3,7 +3,8 @@
 Known forms are regular expressions.  Other secrets are found by how random they look: in every long run
 of letters, digits and base-64 signs a window slides over the characters, and its Shannon entropy follows
 from the counts of the one that enters and the one that leaves.  Windows whose entropy is high for their
-character class form a span.  Strings on the allow-list (words, numbers, identifiers) are passed over.
+character class form a span.  Runs that read like joined words need more entropy than others.  Numbers, UUIDs and
+spans that hold nothing long besides a stand-in such as "example" are passed over.
 
 Positions count code points from 0; ends are exclusive.  Everything is a column expression.
 """
@@ -33,12 +34,15 @@ FORMS = (
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Character classes from narrow to wide, each with the entropy in bits from which a window looks random.
-CLASSES = (("entropy_hex", r"^[0-9A-Fa-f]+$", 3.0), ("entropy_alnum", r"^[0-9A-Za-z]+$", 3.7), ("entropy_base64", r"", 3.9))
-#: Strings that look random but are none: UUIDs and stand-ins in documentation.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|sample|placeholder")
-#: What words, numbers, paths and rulers lack: digits among letters.
-MIXED = r"[A-Za-z][0-9]+[A-Za-z]"
+#: Character classes from narrow to wide, each with the entropy in bits from which a window looks random, and the same for
+#: runs that read like words.  Of 1,883 long names of letters in source files 4.5% reach 4.0; of 19,770 paths and names joined by signs 0.8% reach 4.1.
+CLASSES = (("entropy_hex", r"^[0-9A-Fa-f]+$", 3.0, 3.0), ("entropy_alnum", r"^[0-9A-Za-z]+$", 3.7, 4.0), ("entropy_base64", r"", 3.9, 4.1))
+#: What joined words lack: digits among letters, and capitals in odd places.
+MIXED = r"[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z][a-z][A-Z]|[a-z][A-Z]{2,3}[a-z]"
+#: Runs that look random but are no secrets: numbers and UUIDs.
+ALLOWED = r"^[^A-Za-z]*$|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+#: Stand-ins in documentation: the word alone, or with the letters and digits it is part of.
+STAND_IN = r"(?i)(?<![A-Z0-9])(?:example|sample|placeholder)(?![A-Z0-9])|[A-Z0-9+/]*(?:example|sample|placeholder)[A-Z0-9+/]*"
 
 
 def _let(value: Column, body) -> Column:
@@ -118,17 +122,23 @@ def known_secrets(text: str) -> Column:
 def random_secrets(text: str) -> Column:
     """Spans that look random for their character class, in the same form."""
     own = F.coalesce(F.col(text), F.lit(""))
-    allowed = lambda m: sum((m["value"].rlike(p).cast("int") for p in ALLOWED), (~m["value"].rlike(MIXED)).cast("int")) > 0
-    candidates = F.filter(match_spans(own, CANDIDATE), lambda m: ~allowed(m))
+    candidates = F.filter(match_spans(own, CANDIDATE), lambda m: ~m["value"].rlike(ALLOWED))
 
     def judge(m: Column) -> Column:
-        level, kind, order = F.lit(CLASSES[-1][2]), F.lit(CLASSES[-1][0]), F.lit(len(FORMS) + len(CLASSES) - 1)
-        for i, (name, pattern, bits) in reversed(list(enumerate(CLASSES[:-1]))):
+        level, kind, order = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("int")
+        for i, (name, pattern, bits, wordy) in reversed(list(enumerate(CLASSES))):
             fits = m["value"].rlike(pattern)
             level, kind, order = (F.when(fits, new).otherwise(old) for new, old in (
-                (F.lit(bits), level), (F.lit(name), kind), (F.lit(len(FORMS) + i), order)))
-        return _let(_random_part(m["value"], level), lambda part: F.when(part.isNotNull(), _spans(
-            kind, order, m["start"] + part["first"], m["start"] + part["last"])))
+                (F.when(m["value"].rlike(MIXED), bits).otherwise(wordy), level), (F.lit(name), kind), (F.lit(len(FORMS) + i), order)))
+
+        def span(part: Column) -> Column:
+            besides = F.regexp_replace(F.substring(m["value"], part["first"] + 1, part["last"] - part["first"]), STAND_IN, " ")
+            return F.when(part.isNotNull() & besides.rlike(f"[^ ]{{{WINDOW},}}"), _spans(
+                kind, order, m["start"] + part["first"], m["start"] + part["last"]))
+
+        # A run of n different characters has log2(n) bits at most.
+        varied = lambda bits: F.log2(F.size(F.array_distinct(F.split(m["value"], ""))).cast("double")) >= bits
+        return _let(level, lambda bits: F.when(varied(bits), _let(_random_part(m["value"], bits), span)))
 
     return F.when(own.rlike(CANDIDATE), F.filter(F.transform(candidates, judge), lambda s: s.isNotNull())).otherwise(
         _nothing("array<struct<start:int,order:int,end:int,kind:string>>"))
