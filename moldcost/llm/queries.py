@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
+    bpe_transducer,
     decontamination,
     language_model,
     mixing,
@@ -118,3 +119,15 @@ def order_documents_for_training(spark: SparkSession, base_dir: str) -> DataFram
     """
     ranks = token_shards.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return token_shards.training_order(read(spark, base_dir, "documents"), ranks)
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document with a byte-level BPE vocabulary, decode the ids again, and give both as digests.
+
+    The vocabulary file lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = token_shards.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = bpe_transducer.encode_texts(read(spark, base_dir, "documents").select("doc_id", "text"), ranks)
+    ids = encoded.select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
+    return bpe_transducer.decode_tokens(ids, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
