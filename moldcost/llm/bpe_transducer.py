@@ -23,9 +23,12 @@ from pyspark.sql.types import BinaryType, DataType, StringType, StructField, Str
 from .text_words import text_parts
 from .token_shards import LATIN_PIECES, LATIN_TEXT, PIECES
 
-#: States and encoded pieces that a worker keeps; beyond it, it starts afresh.
-KEPT_STATES = 200_000
-KEPT_PIECES = 500_000
+#: States that a worker keeps.  When there are as many, it works out others each time they are needed, and starts
+#: afresh after ``PASSING_STEPS`` of these, since the texts must have changed.
+KEPT_STATES = 150_000
+PASSING_STEPS = 1_000_000
+#: Encoded pieces that a worker keeps before it forgets them all.
+KEPT_PIECES = 200_000
 #: Characters that are cut into pieces at once.
 CUT_CHARS = 1 << 20
 
@@ -40,14 +43,21 @@ class _State(dict):
     ``guesses`` holds (tokens not emitted yet, token before the open one, trie node of the open one).
     """
 
-    def __init__(self, transducer: Transducer, guesses: tuple):
+    __slots__ = ("transducer", "guesses", "kept")
+
+    def __init__(self, transducer: Transducer, guesses: tuple, kept: bool = True):
         super().__init__()
-        self.transducer, self.guesses = transducer, guesses
-        #: What is left to emit when the piece ends here.
-        self.rest = next((pending for pending, _, node in guesses if node == _ROOT), ())
+        self.transducer, self.guesses, self.kept = transducer, guesses, kept
+
+    @property
+    def rest(self) -> tuple:
+        """What is left to emit when the piece ends here."""
+        return next(pending for pending, _, node in self.guesses if node == _ROOT)
 
     def __missing__(self, byte: int) -> tuple[_State, tuple]:
-        step = self[byte] = self.transducer.step(self.guesses, byte)
+        step = self.transducer.step(self.guesses, byte)
+        if step[0].kept:
+            self[byte] = step
         return step
 
 
@@ -74,7 +84,8 @@ class Transducer:
 
     def _restart(self) -> None:
         self.states: dict[tuple, _State] = {}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.passing = 0
+        self.neighbours: dict[int, bool] = {}
         self.edges: dict[tuple[bytes, int], list] = {}
         self.start = _State(self, (((), b"", _ROOT),))
 
@@ -110,7 +121,7 @@ class Transducer:
         They don't if parts at their edges form a pair of lower rank than the merges that take these parts up.
         Of equal pairs the leftmost is merged first.
         """
-        pair = before, token
+        pair = self.ranks[before] << 32 | self.ranks[token]
         fits = self.neighbours.get(pair)
         if fits is None:
             ranks = self.ranks
@@ -137,14 +148,18 @@ class Transducer:
         key = tuple(after)
         state = self.states.get(key)
         if state is None:
-            state = self.states[key] = _State(self, key)
+            state = _State(self, key, len(self.states) < KEPT_STATES)
+            if state.kept:
+                self.states[key] = state
+            else:
+                self.passing += 1
         return state, shared
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > KEPT_STATES:
+        if self.passing > PASSING_STEPS:
             self._restart()
         state, ids = self.start, []
         for byte in piece:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from . import (
     bpe_transducer,
+    collocations,
     decontamination,
     language_model,
     mixing,
@@ -17,6 +18,7 @@ from . import (
     quality_rules,
     secrets,
     sharding,
+    source_divergence,
     token_shards,
 )
 from .tables import read, staged
@@ -131,3 +133,13 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = encoded.select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
     return bpe_transducer.decode_tokens(ids, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def find_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the 2,000 best phrases of two to four words of every language."""
+    return collocations.collocations(read(spark, base_dir, "documents"))
+
+
+def compare_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank every source's distance to the others of its language, and the ten terms that mark it most."""
+    return source_divergence.source_divergence(read(spark, base_dir, "documents"))

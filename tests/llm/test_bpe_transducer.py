@@ -76,10 +76,11 @@ def test_texts_match_the_library(spark, ranks, library):
 
 def test_states_start_afresh_when_full(ranks, library, monkeypatch):
     monkeypatch.setattr(bpe_transducer, "KEPT_STATES", 20)
+    monkeypatch.setattr(bpe_transducer, "PASSING_STEPS", 20)
     transducer = Transducer(ranks)
     for word in ["unbelievable", "tokenisation", "incremental", "unbelievably", "xyzzyx"] * 3:
         assert transducer.encode(word.encode()) == library.encode_ordinary(word)
-        assert len(transducer.states) < 60
+        assert len(transducer.states) <= 20 and transducer.passing < 40
 
 
 def test_decoder_keeps_back_incomplete_characters(ranks):
