@@ -25,10 +25,10 @@ from .token_shards import LATIN_PIECES, LATIN_TEXT, PIECES
 
 #: States that a worker keeps.  When there are as many, it works out others each time they are needed, and starts
 #: afresh after ``PASSING_STEPS`` of these, since the texts must have changed.
-KEPT_STATES = 150_000
+KEPT_STATES = 100_000
 PASSING_STEPS = 1_000_000
 #: Encoded pieces that a worker keeps before it forgets them all.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 120_000
 #: Characters that are cut into pieces at once.
 CUT_CHARS = 1 << 20
 
