@@ -8,6 +8,8 @@ projection per row; no join and no Python per row beyond NFKC.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,42 +42,41 @@ def _longest(q: Column, entries: list[tuple[str, str]]) -> Column:
     return F.array_min(F.array_compact(F.array(*hits)))
 
 
-def tag_catalog_terms(log: DataFrame) -> DataFrame:
-    """Per request: the metric word and id, the dimensions mentioned and the comparison."""
-    q = F.col("_q")
+def terms_in(q: Column) -> list[Column]:
+    """Of a question after NFKC and lower case: ``m`` and ``c``, the metric and comparison (term, id), and ``dims``."""
     metric_words = [(m, w) for m, words in catalog.METRICS for w in words]
     compare_words = [(c, w) for c, words in catalog.COMPARES for w in words]
     dims = F.array_sort(F.array_distinct(F.array_compact(F.array(
         *[F.when(q.contains(_norm(w)), F.lit(d)) for d, words in catalog.DIMENSIONS for w in words]))))
+    return [_longest(q, metric_words).alias("m"), dims.alias("dims"), _longest(q, compare_words).alias("c")]
+
+
+def meaning_of(term: Column, q: Column) -> Column:
+    """What an ambiguous metric word means in a question: metric, compare and default_used; null for other words."""
+    meaning = None
+    for word, rules in catalog.TERM_CONFLICTS.items():
+        for cues, metric, compare in rules:
+            found = reduce(or_, [q.contains(_norm(cue)) for cue in cues], F.lit(not cues))
+            value = F.struct(F.lit(metric).alias("metric"), F.lit(compare).cast("string").alias("compare"),
+                             F.lit(not cues).alias("default_used"))
+            meaning = (F if meaning is None else meaning).when((term == word) & found, value)
+    return meaning
+
+
+def tag_catalog_terms(log: DataFrame) -> DataFrame:
+    """Per request: the metric word and id, the dimensions mentioned and the comparison."""
     base = question_per_request(log).withColumn("_q", F.lower(nfkc(F.col("question"))))
-    rows = base.select("request_id", _longest(q, metric_words).alias("m"), dims.alias("dims"),
-                                            _longest(q, compare_words).alias("c"))
+    rows = base.select("request_id", *terms_in(F.col("_q")))
     return rows.select("request_id", F.col("m.term").alias("metric_term"), F.col("m.id").alias("metric"),
                        "dims", F.col("c.id").alias("compare"))
 
 
 def resolve_term_conflicts(log: DataFrame) -> DataFrame:
     """For 原価, 差異 and 予算 questions: the metric meant, by cue words, else the default."""
-    tags = tag_catalog_terms(log).filter(F.col("metric_term").isin(*catalog.TERM_CONFLICTS))
-    q = F.col("_q")
-    rows = tags.join(question_per_request(log), "request_id").withColumn("_q", F.lower(nfkc(F.col("question"))))
-    metric = compare = default = None
-    for term, rules in catalog.TERM_CONFLICTS.items():
-        is_term = F.col("metric_term") == term
-        m = c = d = None
-        for cues, rule_metric, rule_compare in rules:
-            cond = F.lit(True) if not cues else F.lit(False)
-            for cue in cues:
-                cond = cond | q.contains(_norm(cue))
-            m_val, c_val, d_val = F.lit(rule_metric), F.lit(rule_compare).cast("string"), F.lit(not cues)
-            m = F.when(cond, m_val) if m is None else m.when(cond, m_val)
-            c = F.when(cond, c_val) if c is None else c.when(cond, c_val)
-            d = F.when(cond, d_val) if d is None else d.when(cond, d_val)
-        metric = F.when(is_term, m) if metric is None else metric.when(is_term, m)
-        compare = F.when(is_term, c) if compare is None else compare.when(is_term, c)
-        default = F.when(is_term, d) if default is None else default.when(is_term, d)
-    return rows.select("request_id", F.col("metric_term").alias("term"), metric.alias("metric"),
-                       compare.alias("compare"), default.alias("default_used"))
+    base = question_per_request(log).withColumn("_q", F.lower(nfkc(F.col("question"))))
+    rows = base.select("request_id", "_q", terms_in(F.col("_q"))[0]).filter(F.col("m.term").isin(*catalog.TERM_CONFLICTS))
+    rows = rows.select("request_id", F.col("m.term").alias("term"), meaning_of(F.col("m.term"), F.col("_q")).alias("meaning"))
+    return rows.select("request_id", "term", "meaning.metric", "meaning.compare", "meaning.default_used")
 
 
 def flag_out_of_scope(log: DataFrame) -> DataFrame:

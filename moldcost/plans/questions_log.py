@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import conditions, logs, resolve, terms
+from ..operators import conditions, logs, readings, resolve, terms
 from ..session import work_dir
 from ..sources import search_log as log_store
 from ..sources.tables import Tables
@@ -104,6 +104,23 @@ def dimension_values(spark: SparkSession, base_dir: str) -> DataFrame:
                 .agg(F.min("target_month").alias("first_month"), F.max("target_month").alias("last_month")))
 
 
+def tag_period_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The period each question asks about, found in its text."""
+    return readings.tag_period_words(Tables(spark, base_dir).search_log)
+
+
+def interpret_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every logged question read into a condition from its text alone."""
+    t = Tables(spark, base_dir)
+    return readings.interpret_questions(t.search_log, _names(t), t.name_aliases)
+
+
+def score_question_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match rate of conditions read from question text against what users confirmed."""
+    t = Tables(spark, base_dir)
+    return readings.score_question_reading(t.search_log, t.search_choices, _names(t), t.name_aliases)
+
+
 def mine_search_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly review counts of the question log."""
     return logs.mine_search_log(Tables(spark, base_dir).search_log)

@@ -52,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_comments": _schema(("comment_id", T.LongType()), ("file_name", T.StringType()),
                                ("factory_code", T.StringType()), ("revision", T.IntegerType()),
                                ("written_at", TS), ("text", T.StringType())),
+    "search_choices": _schema(("request_id", T.LongType()), ("dim", T.StringType()), ("mention", T.StringType()),
+                              ("canonical", T.StringType()), ("chosen_at", TS)),
+    "upload_lines": _schema(("line_id", T.LongType()), ("file_name", T.StringType()), ("received_at", TS),
+                            ("line_no", T.IntegerType()), ("line", T.StringType())),
 }
 
 COST_INPUTS = ["production_lots", "material_bookings", "overhead_pools", "cost_budgets",
