@@ -52,6 +52,13 @@ def allocate(amount: Column, part: Column, whole: Column) -> Column:
     return F.when(_cents(whole) != 0, (q / 100).cast("decimal(18,2)"))
 
 
+def beyond_scaled(amount: Column, base: Column, part: Column, whole: Column) -> Column:
+    """``amount - base * part / whole`` rounded half up to the cent; null when whole is 0."""
+    d = _cents(whole)
+    q = _round_div(_cents(amount) * d - _cents(base) * _cents(part), d)
+    return F.when(d != 0, (q / 100).cast("decimal(18,2)"))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """A ratio of two sums as a double; null when the denominator is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

@@ -92,3 +92,23 @@ def validate_name_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.validate_name_aliases(t.name_aliases, master_names(t.factories, t.products, t.customers))
 
 
+def cost_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's change of cost against the year before, split by volume, material, indirect cost and range."""
+    return analysis.cost_change_drivers(CostModel.of(spark, base_dir).fact)
+
+
+def cost_item_breakdown(spark: SparkSession, base_dir: str, last_month: date = catalog.REPORT_MONTH) -> DataFrame:
+    """Indirect cost by cost item and product per fiscal year."""
+    m = CostModel.of(spark, base_dir)
+    return analysis.cost_item_breakdown(costing.allocate_indirect_cost(m.lots, m.pools), m.t.products, last_month)
+
+
+def machine_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each machine's productivity against standard per month."""
+    return analysis.machine_productivity(CostModel.of(spark, base_dir).lots)
+
+
+def trace_money_to_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every amount of material, overhead and budget that was loaded."""
+    t = Tables(spark, base_dir)
+    return analysis.trace_money(t.production_lots, t.material_bookings, t.overhead_pools, t.cost_budgets, t.factories, t.products)

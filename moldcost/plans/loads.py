@@ -16,7 +16,7 @@ from .. import catalog
 from ..functions.dates import lit_date
 from ..operators import costing, report
 from ..session import work_dir
-from ..sources import staging
+from ..sources import cost_files, staging
 from ..sources.store import merge_latest, replace_partition, write_partitioned
 from ..sources.tables import SCHEMAS, Tables
 from .model import CostModel
@@ -115,6 +115,11 @@ def load_sales_figures(spark: SparkSession, base_dir: str, out_dir: str | None =
                    ["kind", "target_month", "factory_code", "product_code", "customer_code", "amount"])
 
 
+def ingest_cost_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the uploaded cost files line by line: figures by kind and month, bad lines with their reason."""
+    return cost_files.ingest_cost_files(Tables(spark, base_dir).upload_lines, out_dir or work_dir(spark, "cost-lines"))
+
+
 def build_cost_fact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly cost fact, written partitioned by month."""
     out_dir = out_dir or work_dir(spark, "cost-fact")

@@ -126,6 +126,12 @@ def mine_search_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.mine_search_log(Tables(spark, base_dir).search_log)
 
 
+def log_upkeep_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly worklist for the upkeep of dictionary and catalog."""
+    t = Tables(spark, base_dir)
+    return logs.log_upkeep_detail(t.search_log, t.search_choices)
+
+
 def search_usage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly usage of question answering."""
     return logs.search_usage_summary(Tables(spark, base_dir).search_log)

@@ -15,5 +15,5 @@ SELECT target_month, factory_code,
        CAST(count(*) FILTER (WHERE now_cost IS NULL) AS BIGINT) AS lost_products,
        CAST(coalesce(sum(before_cost) FILTER (WHERE now_cost IS NULL), 0) AS DECIMAL(18, 2)) AS lost_cost
 FROM j
-WHERE target_month >= DATE '2024-04-01'
+WHERE target_month >= DATE '2024-04-01' AND target_month <= (SELECT max(target_month) FROM cost_fact)
 GROUP BY target_month, factory_code
