@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import lit_date, month_close, month_start
 from ..sources import staging
 from ..sources.search_log import append_search_log
-from ..sources.store import latest_per_key, merge_latest, read_stored, write_partitioned
+from ..sources.store import latest_per_key, merge_latest, read_stored, replace_partition, write_partitioned
 from ..sources.tables import SCHEMAS
 
 LOT_SCHEMA = SCHEMAS["production_lots"]
@@ -98,45 +98,62 @@ def daily_production(spark: SparkSession, inbox: str, out_dir: str, lateness_day
     """Daily production per factory by production date, accepting rows up to ``lateness_days`` late.
 
     A row counts when it is loaded before 00:00 of production day + lateness + 1; later rows
-    are dropped for good and only counted.  After each batch the touched days are
-    recomputed; days whose lateness window has closed (by the latest arrival seen) are
-    appended once to ``emitted``.  The complete figures are in ``daily``.
+    are dropped for good and only counted.  After each batch the months that gained rows, or that a
+    corrected lot left, are recomputed.  The complete figures are in ``daily``.
+
+    Once all arrived files are read, days whose lateness window has closed are appended to ``emitted``, each
+    once.  Files of one run may come in any order, but those of a later run must hold later loads.  A lot that
+    a correction moves out of a closed day leaves ``daily``, not the figures already emitted.
     """
     accepted_path, dropped_path = f"{out_dir}/accepted", f"{out_dir}/dropped"
-    daily_path, emitted_path = f"{out_dir}/daily", f"{out_dir}/emitted"
+    daily_path, emitted_path, progress_path = f"{out_dir}/daily", f"{out_dir}/emitted", f"{out_dir}/progress"
     deadline = F.date_add(F.col("produced_on"), lateness_days + 1).cast("timestamp_ntz")
+    day = ["day_month", "produced_on", "factory_code"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["lot_id", "loaded_at"]).withColumn("day_month", month_start(F.col("produced_on")))
-        on_time = rows.filter(F.col("loaded_at") < deadline)
-        late = rows.filter(F.col("loaded_at") >= deadline)
-        acc = merge_latest(spark, accepted_path,
-                           on_time.select("lot_id", "produced_on", "factory_code", "qty_kg", "loaded_at", "day_month"),
-                           ["lot_id"], "day_month", spread_by=["lot_id"])
-        drp = merge_latest(spark, dropped_path,
-                           late.select("lot_id", "loaded_at", "produced_on", "factory_code", "day_month"),
-                           ["lot_id", "loaded_at"], "day_month", spread_by=["lot_id"])
-        months = rows.select("day_month").distinct()
-        a = (acc.join(months, "day_month", "left_semi").groupBy("day_month", "produced_on", "factory_code")
-                .agg(F.count_distinct("lot_id").alias("lots"), F.sum("qty_kg").cast("decimal(18,2)").alias("qty_kg")))
-        d = (drp.join(months, "day_month", "left_semi").groupBy("day_month", "produced_on", "factory_code")
-                .agg(F.count(F.lit(1)).alias("dropped_rows")))
-        daily = (a.join(d, ["day_month", "produced_on", "factory_code"], "left")
-                  .withColumn("dropped_rows", F.coalesce(F.col("dropped_rows"), F.lit(0)).cast("bigint")))
+        rows = (batch.dropDuplicates(["lot_id", "loaded_at"]).withColumn("day_month", month_start(F.col("produced_on")))
+                .filter(F.col("day_month").isNotNull()))
+        on_time = rows.filter(F.col("loaded_at") < deadline).select(
+            "lot_id", "produced_on", "factory_code", "qty_kg", "loaded_at", "day_month")
+        late = rows.filter(F.col("loaded_at") >= deadline).select(
+            "lot_id", "loaded_at", "produced_on", "factory_code", "day_month")
+        # Noted before the merge: a batch repeated after a failure no longer finds the months its lots were in.
+        touched = rows.groupBy("day_month").agg(F.max("loaded_at").alias("seen"))
+        before = read_stored(spark, accepted_path, on_time.schema)
+        if before is not None:
+            held = before.join(on_time.select("lot_id").distinct(), "lot_id", "left_semi")
+            touched = touched.unionByName(held.select("day_month").distinct(), allowMissingColumns=True)
+        noted = f"{progress_path}/batch={batch_id}"
+        touched.write.mode("append").parquet(noted)
+        months = [row[0] for row in spark.read.schema(touched.schema).parquet(noted).select("day_month").distinct().collect()]
+
+        acc = merge_latest(spark, accepted_path, on_time, ["lot_id"], "day_month", spread_by=["lot_id"])
+        drp = merge_latest(spark, dropped_path, late, ["lot_id", "loaded_at"], "day_month", spread_by=["lot_id"])
+        acc, drp = (df.filter(F.col("day_month").isin(months)) for df in (acc, drp))
+        lots = acc.groupBy(*day).agg(F.count_distinct("lot_id").alias("lots"),
+                                     F.sum("qty_kg").cast("decimal(18,2)").alias("qty_kg"))
+        dropped = drp.groupBy(*day).agg(F.count(F.lit(1)).alias("dropped_rows"))
+        daily = lots.join(dropped, day, "left").withColumn(
+            "dropped_rows", F.coalesce(F.col("dropped_rows"), F.lit(0)).cast("bigint"))
         write_partitioned(daily, daily_path, "day_month")
-        seen = spark.read.parquet(accepted_path).agg(F.max("loaded_at")).first()[0]
-        if seen is not None:
-            current = spark.read.parquet(daily_path)
-            closed = current.filter(F.date_add(F.col("produced_on"), lateness_days + 1).cast("timestamp_ntz")
-                                    <= F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz"))
-            before = read_stored(spark, emitted_path)
-            if before is not None:
-                closed = closed.join(before.select("produced_on", "factory_code"),
-                                     ["produced_on", "factory_code"], "left_anti")
-            closed.write.mode("append").parquet(emitted_path)
+        filled = {row[0] for row in acc.select("day_month").distinct().collect()}
+        for month in months:
+            if month not in filled:
+                replace_partition(daily.limit(0), daily_path, str(month), "day_month")
 
     _run(read_arrivals(spark, inbox, LOT_SCHEMA, max_files), handle, f"{out_dir}/_checkpoint")
-    return spark.read.parquet(daily_path).select("produced_on", "factory_code", "lots", "qty_kg", "dropped_rows")
+    columns = ["produced_on", "factory_code", "lots", "qty_kg", "dropped_rows"]
+    current = read_stored(spark, daily_path)
+    if current is None:
+        return spark.createDataFrame([], "produced_on date, factory_code string, lots bigint, "
+                                         "qty_kg decimal(18,2), dropped_rows bigint")
+    newest = spark.read.parquet(progress_path).agg(F.max("seen").alias("seen"))
+    closed = current.join(F.broadcast(newest), deadline <= F.col("seen")).select(*columns)
+    emitted = read_stored(spark, emitted_path)
+    if emitted is not None:
+        closed = closed.join(emitted.select("produced_on").distinct(), "produced_on", "left_anti")
+    closed.write.mode("append").parquet(emitted_path)
+    return current.select(*columns)
 
 
 def search_activity(spark: SparkSession, inbox: str, out_dir: str, max_files: int = 16) -> DataFrame:

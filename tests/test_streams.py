@@ -109,3 +109,42 @@ def test_search_activity_counts_each_log_once(spark, t):
         want[k] = (ids | {r.log_id}, users | {r.user_email})
     got = {(r.log_date, r.stage, r.outcome): (r.rows, r.users) for r in out.collect()}
     assert got == {k: (len(i), len(u)) for k, (i, u) in want.items()}
+
+
+def _daily_lots(spark, inbox, rows):
+    """Write one file of invented lots: lot_id, produced_on, loaded_at, qty_kg."""
+    made = [(lot, date.fromisoformat(day), "F1", datetime.fromisoformat(at), qty) for lot, day, at, qty in rows]
+    df = spark.createDataFrame(made, "lot_id long, produced_on date, factory_code string, loaded_at timestamp_ntz, qty_kg int")
+    given = {f.name: f.dataType for f in uploads.LOT_SCHEMA.fields}
+    df.select(*((F.col(n) if n in df.columns else F.lit(None)).cast(kind).alias(n) for n, kind in given.items())).coalesce(
+        1).write.mode("append").parquet(inbox)
+
+
+def _figures(df):
+    return sorted((str(r.produced_on), r.lots, int(r.qty_kg), r.dropped_rows) for r in df.collect())
+
+
+def test_daily_production_follows_lots_to_another_month(spark):
+    root = tempfile.mkdtemp(prefix="moldcost-test-")
+    _daily_lots(spark, f"{root}/inbox", [(1, "2026-08-31", "2026-08-31 10:00:00", 5)])
+    first = uploads.daily_production(spark, f"{root}/inbox", f"{root}/out")
+    assert _figures(first) == [("2026-08-31", 1, 5, 0)]
+    _daily_lots(spark, f"{root}/inbox", [(1, "2026-09-01", "2026-09-02 10:00:00", 6)])
+    second = uploads.daily_production(spark, f"{root}/inbox", f"{root}/out")
+    assert _figures(second) == [("2026-09-01", 1, 6, 0)]
+
+
+def test_days_are_emitted_once_and_complete(spark):
+    root = tempfile.mkdtemp(prefix="moldcost-test-")
+    inbox, out = f"{root}/inbox", f"{root}/out"
+    # The newest load lies in the first file; the second still holds a row in time for the first day.
+    _daily_lots(spark, inbox, [(1, "2026-08-03", "2026-08-03 10:00:00", 5), (2, "2026-08-12", "2026-08-12 10:00:00", 7)])
+    _daily_lots(spark, inbox, [(3, "2026-08-03", "2026-08-10 23:59:59", 1), (4, "2026-08-03", "2026-08-11 00:00:00", 1)])
+    uploads.daily_production(spark, inbox, out, max_files=1)
+    assert _figures(spark.read.parquet(f"{out}/emitted")) == [("2026-08-03", 2, 6, 1)]
+    _daily_lots(spark, inbox, [(5, "2026-08-20", "2026-08-20 00:00:00", 2)])
+    for _ in range(2):
+        final = uploads.daily_production(spark, inbox, out, max_files=1)
+    closed = [("2026-08-03", 2, 6, 1), ("2026-08-12", 1, 7, 0)]
+    assert _figures(spark.read.parquet(f"{out}/emitted")) == closed
+    assert _figures(final) == [*closed, ("2026-08-20", 1, 2, 0)]
