@@ -8,8 +8,8 @@ Links are found in four steps:
    them, never paired with each other, and connected nodes form a candidate group.
 3. In each group signatures are compared a batch at a time.  After each batch a pair is dropped once
    the posterior chance that it is similar enough falls under the chosen miss probability.
-4. Surviving pairs are checked on their full shingle sets.  A pair whose ends are already connected
-   is skipped, as its link cannot change the result.
+4. Surviving pairs are checked on their full shingle sets, many at a time.  Pairs whose ends are already
+   connected are skipped from the start, as their links cannot change the result.
 
 A group too large for one task is cut into blocks, and each pair of blocks is a task of its own.
 Words are runs of non-space characters, lower-cased (A-Z).  A text with fewer words than a shingle
@@ -40,6 +40,10 @@ HASHES = 256
 BATCH = 32
 #: Bytes of text that one task compares at most with as much again.
 BLOCK_TEXT = 16 << 20
+#: Texts that one task compares at most with as many again.
+BLOCK_NODES = 4_000
+#: Shingles looked up at once when sets are compared.
+PLACES = 1 << 20
 #: Nodes of small candidate groups that one task takes, about.
 NODES_PER_TASK = 2_000
 
@@ -130,45 +134,88 @@ def fewest_matches(percent: int, miss: float = MISS_PROBABILITY) -> np.ndarray:
     return np.array(out)
 
 
+class SharedShingles:
+    """Counts how many shingles one set shares with each of many others, all at once.
+
+    Shingles that only one set has are left out, as they are never shared.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        _, ids, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = uses > 1
+        held = common[ids]
+        self.ids = (np.cumsum(common) - 1)[ids[held]]
+        self.marks = np.zeros(common.sum(), bool)
+        self.ends = np.concatenate([[0], np.cumsum(held)])[np.cumsum([0, *map(len, sets)])]
+
+    def count(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self.ids[self.ends[one]:self.ends[one + 1]]
+        self.marks[own] = True
+        starts, sizes = self.ends[others], self.ends[others + 1] - self.ends[others]
+        after = np.cumsum(sizes)
+        places = np.arange(after[-1]) + np.repeat(starts - after + sizes, sizes)
+        shared = np.concatenate([[0], np.cumsum(self.marks[self.ids[places]])])
+        self.marks[own] = False
+        return shared[after] - shared[after - sizes]
+
+    def alike(self, sizes: np.ndarray) -> list[list[int]]:
+        """Sets of one size with the same shared shingles: each is as similar to any other set as the rest are."""
+        groups: dict[tuple[int, bytes], list[int]] = {}
+        for i, size in enumerate(sizes):
+            groups.setdefault((int(size), self.ids[self.ends[i]:self.ends[i + 1]].tobytes()), []).append(i)
+        return list(groups.values())
+
+
 def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between distinct sets that connect all sets which similar pairs connect."""
-    signed, least = signatures(sets), fewest_matches(percent)
-    first, second, score = [], [], []
-    sizes = np.array([len(s) for s in sets])
-    for i in range(len(sets) - 1):
-        equal = (signed[i + 1:, :BATCH] == signed[i, :BATCH]).sum(1)
-        fits = np.minimum(sizes[i + 1:], sizes[i]) * 100 >= percent * np.maximum(sizes[i + 1:], sizes[i])
-        alive = np.flatnonzero((equal >= least[0]) & fits)
-        equal = equal[alive]
-        for batch in range(1, len(least)):
-            if not len(alive):
-                break
-            columns = slice(batch * BATCH, (batch + 1) * BATCH)
-            equal = equal + (signed[i + 1 + alive, columns] == signed[i, columns]).sum(1)
-            stay = equal >= least[batch]
-            alive, equal = alive[stay], equal[stay]
-        first.append(np.full(len(alive), i))
-        second.append(alive + i + 1)
-        score.append(equal)
-    if not first:
+    """Links between distinct sets that connect all sets which similar pairs connect.
+
+    Texts made from one template often differ in words that no other text has.  Such sets are alike: one of them
+    is compared for all, and a link of it is a link of each.
+    """
+    if len(sets) < 2:
         return []
-    first, second, score = map(np.concatenate, (first, second, score))
-    root = list(range(len(sets)))
+    shingles = SharedShingles(sets)
+    groups = shingles.alike(np.array([len(s) for s in sets]))
+    links = []
+    linked = set()
+    for a, b in _links_between([sets[g[0]] for g in groups], percent):
+        links.append((groups[a][0], groups[b][0]))
+        linked |= {a, b}
+    for k, (one, *others) in enumerate(groups):
+        shared, size = int(shingles.ends[one + 1] - shingles.ends[one]), len(sets[one])
+        if k in linked or 100 * shared >= percent * (2 * size - shared):
+            links += [(one, other) for other in others]
+    return links
 
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
 
+def _links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect similar sets, comparing each with all later ones that it isn't connected with yet."""
+    if len(sets) < 2:
+        return []
+    least, shingles = fewest_matches(percent), SharedShingles(sets)
+    signed = [np.ascontiguousarray(part) for part in np.split(signatures(sets), HASHES // BATCH, axis=1)]
+    sizes = np.array([len(s) for s in sets])
+    label = np.arange(len(sets))
     links = []
-    for k in np.argsort(-score, kind="stable"):
-        i, j = int(first[k]), int(second[k])
-        a, b = find(i), find(j)
-        if a != b:
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                root[b] = a
-                links.append((i, j))
+    for i in range(len(sets) - 1):
+        small, large = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
+        alive = i + 1 + np.flatnonzero((label[i + 1:] != label[i]) & (small * 100 >= percent * large))
+        equal = np.zeros(len(alive), np.int64)
+        # Beyond as many signature values as the set has shingles, the full comparison costs less.
+        for part, enough in zip(signed[:1 + int(sizes[i]) // BATCH], least):
+            equal += np.count_nonzero(part[alive] == part[i], axis=1)
+            stay = equal >= enough
+            alive, equal = alive[stay], equal[stay]
+            if not len(alive):
+                break
+        for some in np.array_split(alive, 1 + int(sizes[alive].sum()) // PLACES):
+            if not len(some):
+                continue
+            shared = shingles.count(i, some)
+            similar = some[100 * shared >= percent * (sizes[i] + sizes[some] - shared)]
+            joined, first = np.unique(label[similar], return_index=True)
+            links += [(i, int(j)) for j, old in zip(similar[first], joined) if old != label[i]]
+            label[np.isin(label, joined)] = label[i]
     return links
 
 
@@ -213,9 +260,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     members = groups.join(nodes, "node").select("node", "label", "row_key")
     found = staged(texts.join(members, "row_key").select("node", "label", "text"), "candidates")
-    sizes = found.groupBy("label").agg(F.sum(F.length("text")).alias("size"))
+    sizes = found.groupBy("label").agg(F.sum(F.length("text")).alias("size"), F.count(F.lit(1)).alias("nodes"))
     tasks = max(1, found.count() // NODES_PER_TASK)
-    blocks = F.ceil(F.col("size") / BLOCK_TEXT).cast("int")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXT, F.col("nodes") / BLOCK_NODES)).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     large = F.col("blocks") > 1
     placed = (found.join(sizes.select("label", blocks.alias("blocks")), "label").withColumn("own", own)
