@@ -54,6 +54,13 @@ def _nothing(kind: str) -> Column:
     return F.array().cast(kind)
 
 
+def _running(values: Column, combine) -> Column:
+    """``combine`` of each value with all before it, in as many passes as the array's length has binary digits."""
+    steps = F.array(*(F.lit(1 << k) for k in range(31)))
+    return F.aggregate(steps, values, lambda done, step: F.when(step >= F.size(done), done).otherwise(F.transform(
+        done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x))))
+
+
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches in order: start, end and the text of ``group``.
 
@@ -61,18 +68,16 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """
     regex = F.lit(pattern)
     between = F.transform(F.split(text, pattern, -1), F.length)
-    found = F.arrays_zip(between.alias("gap"), F.transform(F.regexp_extract_all(text, regex, 0), F.length).alias("size"),
-                         F.regexp_extract_all(text, regex, group).alias("value"))
-    kind = "array<struct<start:int,end:int,value:string>>"
-    begin = F.struct(F.lit(0).alias("at"), _nothing(kind).alias("spans"))
+    found = F.filter(F.arrays_zip(
+        between.alias("gap"), F.transform(F.regexp_extract_all(text, regex, 0), F.length).alias("size"),
+        F.regexp_extract_all(text, regex, group).alias("value")), lambda m: m["size"].isNotNull())
 
-    def add(done: Column, m: Column) -> Column:
-        start = done["at"] + m["gap"]
-        return F.struct((start + m["size"]).alias("at"), F.concat(done["spans"], F.array(F.struct(
-            start.alias("start"), (start + m["size"]).alias("end"), m["value"].alias("value")))).alias("spans"))
+    def place(matches: Column) -> Column:
+        ends = _running(F.transform(matches, lambda m: m["gap"] + m["size"]), lambda x, before: x + before)
+        return F.zip_with(matches, ends, lambda m, end: F.struct(
+            (end - m["size"]).alias("start"), end.alias("end"), m["value"].alias("value")))
 
-    whole = F.aggregate(F.filter(found, lambda m: m["size"].isNotNull()), begin, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), whole).otherwise(_nothing(kind))
+    return F.when(text.rlike(pattern), _let(found, place)).otherwise(_nothing("array<struct<start:int,end:int,value:string>>"))
 
 
 def _random_part(value: Column, least: Column) -> Column:
@@ -151,14 +156,15 @@ def written(spans: Column) -> Column:
 
 def redact(text: str, spans: str, mark: str = "[secret]") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans are replaced once."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     own = F.coalesce(F.col(text), F.lit(""))
 
-    def cut(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        kept = F.substring(own, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(new, F.concat(done["out"], kept, F.lit(mark))).otherwise(done["out"]).alias("out"))
+    def cut(chars: Column, found: Column, ends: Column) -> Column:
+        part = lambda start, end: F.array_join(F.slice(chars, start + 1, F.greatest(end - start, F.lit(0))), "")
+        before = lambda i: F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+        kept = F.transform(found, lambda s, i: F.when(
+            s["start"] >= before(i), F.concat(part(before(i), s["start"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(kept, ""), part(F.element_at(ends, -1), F.size(chars)))
 
-    return F.aggregate(F.array_sort(F.col(spans)), begin, cut, lambda done: F.concat(
-        done["out"], F.substring(own, done["at"] + 1, F.length(own))))
+    whole = _let(F.split(own, ""), lambda chars: _let(F.array_sort(F.col(spans)), lambda found: _let(
+        _running(F.transform(found, lambda s: s["end"]), F.greatest), lambda ends: cut(chars, found, ends))))
+    return F.when(F.size(F.col(spans)) > 0, whole).otherwise(own)
