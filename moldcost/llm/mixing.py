@@ -174,4 +174,5 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(text).alias("size"))
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"))
     mixed = with_plan(own, plan_mix(sized, **options)).select("own", "doc_id", F.posexplode("shards").alias("turn", "shard"))
-    return mixed.repartitionByRange("shard", F.xxhash64(F.lit(SEED), "doc_id", "turn")).select("own.*")
+    order = ("shard", F.xxhash64(F.lit(SEED), "doc_id", "turn"))
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("own.*")
