@@ -16,7 +16,7 @@ from .. import catalog
 from ..functions.dates import fiscal_year, lit_date, month_start
 from ..functions.money import allocate, as_money, beyond_scaled, ratio
 from ..sources.staging import check_production_rows, stage_lots
-from .costing import latest_budgets, latest_pools
+from .costing import latest_budgets, latest_pools, lot_material
 
 KEY = ["target_month", "factory_code", "product_code"]
 
@@ -98,10 +98,9 @@ def lot_cost_per_kg_quantiles(lots: DataFrame, bookings: DataFrame, accuracy: in
     ``percentile_approx`` keeps a mergeable sketch per group, so a product holding a large
     share of the lots is aggregated partially on every executor before the shuffle.
     """
-    cost = bookings.groupBy("lot_id").agg(F.sum("amount").alias("cost"))
     per_lot = (lots.filter(F.col("qty_kg") > 0).select("lot_id", "product_code", "target_month", "qty_kg")
-                   .join(cost, "lot_id", "inner")
-                   .withColumn("value", F.col("cost").cast("double") / F.col("qty_kg").cast("double")))
+                   .join(lot_material(bookings), "lot_id", "inner")
+                   .withColumn("value", F.col("material").cast("double") / F.col("qty_kg").cast("double")))
     return (per_lot.groupBy("product_code", fiscal_year(F.col("target_month")).alias("fiscal_year"))
                    .agg(F.count(F.lit(1)).alias("lots"),
                         F.percentile_approx("value", [0.5, 0.9], accuracy).alias("_q"))
