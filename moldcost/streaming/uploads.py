@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import lit_date, month_close, month_start
+from ..functions.joins import key_partitions
 from ..sources import staging
 from ..sources.search_log import append_search_log
-from ..sources.store import latest_per_key, merge_latest, read_stored, replace_partition, write_partitioned
+from ..sources.store import merge_latest, read_stored, replace_partition, write_partitioned
 from ..sources.tables import SCHEMAS
 
 LOT_SCHEMA = SCHEMAS["production_lots"]
@@ -38,13 +39,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> N
 
 
 def _staged_batch(batch: DataFrame, factories: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted lots (latest row per lot in the batch) and rejected rows of one batch."""
+    """Accepted lot rows and rejected rows of one batch; merging the lots settles repeats and corrections."""
     checked = staging.check_production_rows(batch, factories, products)
     rejected = checked.filter(F.size("reasons") > 0).select("*", F.explode("reasons").alias("reason")).drop("reasons")
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
     cols = [c for c in staging.LOT_COLUMNS if c != "target_month"]
-    lots = latest_per_key(accepted.select(*cols), ["lot_id"]).withColumn(
-        "target_month", month_start(F.col("produced_on"))).select(*staging.LOT_COLUMNS)
+    lots = accepted.select(*cols).withColumn("target_month", month_start(F.col("produced_on"))).select(*staging.LOT_COLUMNS)
     return lots, rejected
 
 
@@ -60,7 +60,7 @@ def ingest_new_files(spark: SparkSession, inbox: str, out_dir: str, factories: D
     def handle(batch: DataFrame, batch_id: int) -> None:
         lots, rejected = _staged_batch(batch, factories, products)
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        merge_latest(spark, history, lots, ["lot_id"], "target_month", spread_by=["lot_id"])
+        merge_latest(spark, history, lots, ["lot_id"], "target_month", spread_by=["lot_id"], partitions=key_partitions(batch))
 
     _run(read_arrivals(spark, inbox, LOT_SCHEMA, max_files), handle, f"{out_dir}/_checkpoint")
     return spark.read.parquet(history).select(*staging.LOT_COLUMNS)
@@ -77,7 +77,8 @@ def provisional_month(spark: SparkSession, inbox: str, out_dir: str, factories:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lots, _ = _staged_batch(batch, factories, products)
-        stored = merge_latest(spark, lots_path, lots, ["lot_id"], "target_month", spread_by=["lot_id"])
+        stored = merge_latest(spark, lots_path, lots, ["lot_id"], "target_month", spread_by=["lot_id"],
+                              partitions=key_partitions(batch))
         figures = (stored.filter(F.col("target_month") == lit_date(open_month))
                    .groupBy("factory_code", "product_code")
                    .agg(F.count_distinct("lot_id").alias("lots"), F.sum("hours").cast("decimal(18,2)").alias("hours"),
