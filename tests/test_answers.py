@@ -98,3 +98,18 @@ def test_a_corrected_lot_moves_between_months(spark, tmp_path):
     for rows, want in steps:
         stored = merge_latest(spark, path, spark.createDataFrame(rows, kind), ["lot_id"], "target_month")
         assert {(r.lot_id, r.qty, r.target_month) for r in stored.collect()} == want
+
+
+def test_a_first_load_is_written_once_and_settles_its_repeats(spark, tmp_path, monkeypatch):
+    from moldcost.functions import joins
+    from moldcost.sources import store
+
+    path, kind = str(tmp_path / "lots"), "lot_id long, qty int, target_month date, loaded_at int"
+    august, september = date(2026, 8, 1), date(2026, 9, 1)
+    rows = lambda df: sorted((r.lot_id, r.qty, r.target_month) for r in df.collect())
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    merge = lambda new: store.merge_latest(spark, path, spark.createDataFrame(new, kind), ["lot_id"], "target_month", spread_by=["lot_id"], partitions=3)
+    with monkeypatch.context() as first:
+        first.setattr(store, "work_dir", None)  # nothing is staged
+        assert rows(merge([(1, 10, august, 1), (1, 11, september, 2), (2, 20, august, 1)])) == [(1, 11, september), (2, 20, august)]
+    assert rows(merge([(2, 21, august, 2), (2, 22, september, 3), (3, 30, august, 1)])) == [(1, 11, september), (2, 22, september), (3, 30, august)]
