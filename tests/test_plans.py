@@ -8,10 +8,12 @@ import re
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from moldcost.functions import joins
 from moldcost.operators import shapes
-from moldcost.plans import loads
+from moldcost.plans import analyses, loads
 from moldcost.plans.model import CostModel, with_year_before
 from moldcost.sources.tables import Tables
 
@@ -76,3 +78,15 @@ def test_periods_change_no_figure_and_cut_uploads_before_the_shuffle(spark, smal
     plan = _plan(part.raw_lots) + _plan(part.raw_bookings)
     assert plan.count("BroadcastHashJoin LeftSemi") >= 2 and "SortMergeJoin" not in plan
     assert "GreaterThanOrEqual(produced_on,2026-09-01)" in plan
+
+
+@pytest.mark.parametrize("job", [analyses.direct_material_by_lot, analyses.lot_cost_per_kg_quantiles])
+def test_lots_and_bookings_meet_in_as_many_partitions_as_their_rows_need(spark, small_dir, monkeypatch, job):
+    want = job(spark, small_dir).drop("p50", "p90")
+    tables = Tables(spark, small_dir)
+    rows = max(tables.production_lots.count(), tables.material_bookings.count())
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows // 40)
+    got = job(spark, small_dir)
+    dealt = re.findall(r"hashpartitioning\(lot_id#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(got))
+    assert len(dealt) >= 3 and {int(n) for n in dealt} <= {40, 41}
+    assert sorted(map(str, got.drop("p50", "p90").collect())) == sorted(map(str, want.collect())) != []
