@@ -90,3 +90,8 @@ def test_lots_and_bookings_meet_in_as_many_partitions_as_their_rows_need(spark,
     dealt = re.findall(r"hashpartitioning\(lot_id#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(got))
     assert len(dealt) >= 3 and {int(n) for n in dealt} <= {40, 41}
     assert sorted(map(str, got.drop("p50", "p90").collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_the_mart_reads_lots_for_their_figures_and_for_their_months_only(spark, small_dir):
+    plan = _plan(CostModel.of(spark, small_dir).mart)
+    assert len(re.findall(r"Location: .*production_lots\.parquet", plan)) == 2
