@@ -12,7 +12,7 @@ from ..operators import costing
 from ..session import work_dir
 from ..sources.store import replace_partition, write_partitioned
 from ..sources.tables import Tables
-from .model import CostModel, with_year_before
+from .model import CostModel
 
 CUTOFF = datetime(2026, 10, 10)
 #: Figures whose change makes a row of the mart a changed one.
@@ -20,32 +20,37 @@ COMPARED = ["direct_material_cost", "indirect_cost", "budget_cost", "production_
 SHOWN = ["total_cost", "budget_cost", "prior_year_total_cost"]
 
 
-def months_to_check(t: Tables, since: datetime) -> list[date]:
-    """Months whose figures may differ because of rows loaded after ``since``.
+def months_reached(t: Tables, since: datetime) -> list[date]:
+    """Months whose own cost may differ because of rows loaded after ``since``.
 
-    A new row of a lot counts in every month that any row of the lot names, and so does a booking on it.  The month
-    12 months later shows the cost as its prior year's.
+    A new row of a lot counts in every month that any row of the lot names, and so does a booking on it.
     """
     new = F.col("loaded_at") > F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
     lots = t.production_lots.filter(new).select("lot_id").union(t.material_bookings.filter(new).select("lot_id")).distinct()
     months = t.production_lots.join(lots, "lot_id", "left_semi").select(month_start(F.col("produced_on")).alias("month"))
     for table in (t.overhead_pools, t.cost_budgets):
         months = months.union(table.filter(new).select("target_month"))
-    found = {r.month for r in months.distinct().collect() if r.month}
-    return sorted(found | {shift_month(m, 12) for m in found})
+    return sorted(r.month for r in months.distinct().collect() if r.month)
 
 
 def refresh_mart(spark: SparkSession, t: Tables, path: str, since: datetime) -> DataFrame:
     """Bring the mart stored at ``path``, built from rows loaded up to ``since``, up to date; returns its changes.
 
-    Only months that rows loaded since then can reach are computed, and only those that differ are written.  What
-    is to be written is stored elsewhere first, so a run that stops is simply repeated.
+    Only months that rows loaded since then can reach are computed from the uploads.  The month 12 months later
+    shows their cost as its prior year's; it and the months a year earlier are taken from the stored mart, where
+    their own cost still holds.  Only months that differ are written.  What is to be written is stored elsewhere
+    first, so a run that stops is simply repeated.
     """
-    months = months_to_check(t, since)
-    checked = F.col("target_month").isin(months)
-    stored = spark.read.parquet(path).select(*costing.MART_COLUMNS).filter(checked)
-    periods = [p for m in months for p in with_year_before(m, m)]
-    fresh = CostModel(t, periods=sorted(set(periods))).mart.filter(checked) if months else stored.limit(0)
+    months = months_reached(t, since)
+    month = F.col("target_month")
+    checked = month.isin({*months, *(shift_month(m, 12) for m in months)})
+    mart = spark.read.parquet(path).select(*costing.MART_COLUMNS)
+    stored = mart.filter(checked)
+    fresh = stored.limit(0)
+    if months:
+        kept = mart.filter(month.isin({shift_month(m, by) for m in months for by in (-12, 12)} - {*months}))
+        computed = CostModel(t, periods=[(m, m) for m in months]).mart
+        fresh = costing.add_prior_year(computed.unionByName(kept)).filter(checked)
 
     whole = F.struct(*costing.MART_COLUMNS)
     both = stored.select(*costing.KEY, whole.alias("old")).join(fresh.select(*costing.KEY, whole.alias("new")), costing.KEY, "full")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moldcost.functions import joins
 from moldcost.operators import shapes
-from moldcost.plans import analyses, loads
+from moldcost.plans import analyses, loads, model
 from moldcost.plans.model import CostModel, with_year_before
 from moldcost.sources.tables import Tables
 
@@ -80,6 +80,25 @@ def test_periods_change_no_figure_and_cut_uploads_before_the_shuffle(spark, smal
     assert "GreaterThanOrEqual(produced_on,2026-09-01)" in plan
 
 
+def test_lots_of_a_long_period_are_not_all_moved_to_be_found(spark, small_dir, monkeypatch):
+    """With too many lots to send to every task, only those with rows on both sides of the period's edge are looked up."""
+    tables = Tables(spark, small_dir)
+    september = [(date(2026, 9, 1), date(2026, 9, 1))]
+    want = CostModel(tables, periods=september)
+    rows = lambda m: (sorted(map(str, m.lots.collect())), sorted(map(str, m.bookings.collect())))
+    expected = rows(want)
+    monkeypatch.setattr(model, "MAX_SENT_LOTS", len(expected[0]) // 2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        part = CostModel(tables, periods=september)
+        plan = _plan(part.raw_lots) + _plan(part.raw_bookings)
+        assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+        assert rows(part) == expected and expected[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("job", [analyses.direct_material_by_lot, analyses.lot_cost_per_kg_quantiles])
 def test_lots_and_bookings_meet_in_as_many_partitions_as_their_rows_need(spark, small_dir, monkeypatch, job):
     want = job(spark, small_dir).drop("p50", "p90")
