@@ -24,6 +24,8 @@ from ..sources.tables import SCHEMAS
 
 LOT_SCHEMA = SCHEMAS["production_lots"]
 LOG_SCHEMA = SCHEMAS["search_log"]
+#: What the running figures of the open month need of each lot.
+RUNNING_COLUMNS = ["lot_id", "target_month", "factory_code", "product_code", "hours", "qty_kg", "loaded_at"]
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema, max_files: int = 16) -> DataFrame:
@@ -77,8 +79,8 @@ def provisional_month(spark: SparkSession, inbox: str, out_dir: str, factories:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lots, _ = _staged_batch(batch, factories, products)
-        stored = merge_latest(spark, lots_path, lots, ["lot_id"], "target_month", spread_by=["lot_id"],
-                              partitions=key_partitions(batch))
+        stored = merge_latest(spark, lots_path, lots.select(*RUNNING_COLUMNS), ["lot_id"], "target_month",
+                              spread_by=["lot_id"], partitions=key_partitions(batch))
         figures = (stored.filter(F.col("target_month") == lit_date(open_month))
                    .groupBy("factory_code", "product_code")
                    .agg(F.count_distinct("lot_id").alias("lots"), F.sum("hours").cast("decimal(18,2)").alias("hours"),

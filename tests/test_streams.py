@@ -54,6 +54,8 @@ def test_provisional_month_equals_batch(spark, t):
                                                              F.sum("qty_kg").alias("qty_kg")).collect()}
     got = {(r.factory_code, r.product_code): (r.lots, r.hours, r.qty_kg) for r in out.collect()}
     assert got == want
+    kept = set(spark.read.parquet(f"{root}/out/open_lots").columns)
+    assert kept == {"lot_id", "target_month", "loaded_at", "factory_code", "product_code", "hours", "qty_kg"}
 
 
 def test_late_rows_and_daily_production_match_batch(spark, t):
